@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import audit
+from crashlens.operators import audit, decomposition, features, sampling
+from crashlens.operators import models as ml
+from crashlens.plans import exploration, models
+from crashlens.sources import csv
 from crashlens.operators.dedup import first_per_key, latest_per_key
 from crashlens.operators.profile import fill_nulls_by_type
 from crashlens.plans import reports
@@ -19,7 +22,8 @@ from crashlens.plans.cleaning import cleaned_collisions, null_count_table, plan_
 from crashlens.functions.dates import hour_of_day, parse_crash_date, weekday_name, weekday_order, year_of
 from crashlens.functions.labels import recode_label
 from crashlens.functions.text import group_label
-from crashlens.schema import OUTCOME
+from crashlens.functions.text import row_text as build_row_text
+from crashlens.schema import ONEHOT_PREDICTORS, OUTCOME
 from crashlens.sources.tables import read_raw_tables, read_table, work_dir
 
 
@@ -255,3 +259,242 @@ def injury_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_text.select(F.lit("person_injury").alias("measure"), "value", "row_count").unionByName(
         by_label.select(F.lit("label").alias("measure"), "value", "row_count")
     )
+
+
+# ---------------------------------------------------------------- model inputs and features
+
+
+def _cleaned_once(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return _materialized(cleaned(spark, data_dir, columns))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.text_model_input(_cleaned_once(spark, data_dir))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _materialized(models.row_documents(_labelled(spark, data_dir)))
+
+
+def text_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.text_model_input(cleaned(spark, data_dir, [OUTCOME])).select("collision_id", "label")
+
+
+def row_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.row_documents(_labelled(spark, data_dir))
+
+
+def tokenize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.tokenize_rows(row_text(spark, data_dir), "collision_id")
+
+
+def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.vocabulary(tokenize_rows(spark, data_dir), "collision_id")
+
+
+def _term_cells(spark: SparkSession, data_dir: str):
+    docs = _documents(spark, data_dir)
+    fitted = models.fit_text_features(docs)
+    cells = _materialized(models.text_cells(docs, fitted))
+    return docs, fitted, cells
+
+
+def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tokens = tokenize_rows(spark, data_dir)
+    return features.term_counts(tokens, features.vocabulary(tokens, "collision_id"), "collision_id")
+
+
+def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = models.text_model_input(cleaned(spark, data_dir, [OUTCOME])).select("collision_id", "label")
+    return models.downsample_majority(labelled)
+
+
+def sample_exact(spark: SparkSession, data_dir: str, n: int = models.NEGATIVE_SAMPLE, seed: int = models.SEED) -> DataFrame:
+    labelled = models.text_model_input(cleaned(spark, data_dir, [OUTCOME])).select("collision_id", "label")
+    return sampling.sample_exact(labelled.where("label = 0"), n, seed, ["collision_id"]).select("collision_id")
+
+
+def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = models.SEED) -> DataFrame:
+    rows = downsample_majority(spark, data_dir)
+    return sampling.seeded_permutation(rows, seed, ["collision_id"]).select("collision_id", "label", "position")
+
+
+def split_random(spark: SparkSession, data_dir: str, test_fraction: float = 0.3, seed: int = models.SEED) -> DataFrame:
+    rows = onehot_model_input(spark, data_dir)
+    return sampling.split_random(rows, test_fraction, seed, ["collision_id"]).select("collision_id", "label", "is_test")
+
+
+def split_stratified(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = models.SEED) -> DataFrame:
+    rows = downsample_majority(spark, data_dir)
+    return sampling.split_stratified(rows, "label", test_fraction, seed, ["collision_id"]).select(
+        "collision_id", "label", "is_test"
+    )
+
+
+def onehot_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = [*ONEHOT_PREDICTORS, OUTCOME]
+    return models.onehot_model_input(cleaned(spark, data_dir, cols))
+
+
+def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.one_hot_levels(onehot_model_input(spark, data_dir), ONEHOT_PREDICTORS)
+
+
+def _onehot_cells(spark: SparkSession, data_dir: str):
+    rows = _materialized(onehot_model_input(spark, data_dir))
+    levels = _materialized(features.one_hot_levels(rows, ONEHOT_PREDICTORS))
+    cells = _materialized(features.one_hot_matrix(rows, "collision_id", ONEHOT_PREDICTORS, levels))
+    return rows, levels, cells
+
+
+def one_hot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = onehot_model_input(spark, data_dir)
+    levels = features.one_hot_levels(rows, ONEHOT_PREDICTORS)
+    return features.one_hot_matrix(rows, "collision_id", ONEHOT_PREDICTORS, levels)
+
+
+def _singular_value_table(spark, svd) -> DataFrame:
+    rows = [(i + 1, float(v)) for i, v in enumerate(svd.singular_values)]
+    return spark.createDataFrame(rows, "component int, singular_value double")
+
+
+def onehot_truncated_svd(spark: SparkSession, data_dir: str, k: int = models.ONEHOT_COMPONENTS) -> DataFrame:
+    rows, levels, cells = _onehot_cells(spark, data_dir)
+    svd = decomposition.truncated_svd(cells, "collision_id", "feature_index", "value", levels.count(), k)
+    return _singular_value_table(spark, svd)
+
+
+def onehot_model_components(spark: SparkSession, data_dir: str, k: int = models.ONEHOT_COMPONENTS) -> DataFrame:
+    rows, levels, cells = _onehot_cells(spark, data_dir)
+    svd = decomposition.truncated_svd(cells, "collision_id", "feature_index", "value", levels.count(), k)
+    return decomposition.project(cells, "collision_id", "feature_index", "value", svd.basis, rows=rows)
+
+
+def truncated_svd(spark: SparkSession, data_dir: str, k: int = models.TEXT_COMPONENTS) -> DataFrame:
+    docs, fitted, cells = _term_cells(spark, data_dir)
+    svd = decomposition.truncated_svd(cells, "collision_id", "term_index", "term_count", fitted.n_terms, k)
+    return _singular_value_table(spark, svd)
+
+
+def svd_row_scores(spark: SparkSession, data_dir: str, k: int = models.TEXT_COMPONENTS) -> DataFrame:
+    docs, fitted, cells = _term_cells(spark, data_dir)
+    svd = decomposition.truncated_svd(cells, "collision_id", "term_index", "term_count", fitted.n_terms, k)
+    return decomposition.project(cells, "collision_id", "term_index", "term_count", svd.basis, rows=docs)
+
+
+def _text_pca(spark: SparkSession, data_dir: str):
+    docs, fitted, cells = _term_cells(spark, data_dir)
+    n_docs = docs.count()
+    result = decomposition.pca(cells, "collision_id", "term_index", "term_count", fitted.n_terms, n_docs)
+    terms = [r["term"] for r in fitted.vocab.orderBy("term_index").select("term").collect()]
+    return result, terms
+
+
+def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, _ = _text_pca(spark, data_dir)
+    return exploration.explained_variance_table(spark, result)
+
+
+def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, terms = _text_pca(spark, data_dir)
+    return exploration.feature_covariance_table(spark, result, terms)
+
+
+def score_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, _ = _text_pca(spark, data_dir)
+    return exploration.score_covariance_table(spark, result)
+
+
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, terms = _text_pca(spark, data_dir)
+    return exploration.loadings_table(spark, result, terms)
+
+
+def pca_exploration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Class counts, explained variance, covariance and loadings of the text
+    features; writes all four tables and returns the explained variance."""
+    out_dir = out_dir or work_dir(spark, "pca_exploration")
+    injury_class_counts(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
+    result, terms = _text_pca(spark, data_dir)
+    exploration.feature_covariance_table(spark, result, terms).write.mode("overwrite").parquet(f"{out_dir}/feature_covariance")
+    exploration.loadings_table(spark, result, terms).write.mode("overwrite").parquet(f"{out_dir}/loadings")
+    exploration.score_covariance_table(spark, result).write.mode("overwrite").parquet(f"{out_dir}/score_covariance")
+    variance = exploration.explained_variance_table(spark, result)
+    variance.write.mode("overwrite").parquet(f"{out_dir}/explained_variance")
+    return spark.read.parquet(f"{out_dir}/explained_variance")
+
+
+# ---------------------------------------------------------------- models
+
+
+def _onehot_full_fit(spark: SparkSession, data_dir: str):
+    rows, levels, cells = _onehot_cells(spark, data_dir)
+    n_levels = levels.count()
+    x = features.dense_features(cells, "collision_id", "feature_index", "value", n_levels, rows=rows)
+    x = _materialized(rows.select("collision_id", "label").join(x, "collision_id"))
+    return rows, levels, x, ml.fit_logistic(x)
+
+
+def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, levels, x, model = _onehot_full_fit(spark, data_dir)
+    coef, intercept = ml.coefficients(model)
+    names = [r["feature_name"] for r in levels.orderBy("feature_index").select("feature_name").collect()]
+    data = [(n, float(c)) for n, c in zip(names, coef)] + [("(intercept)", intercept)]
+    return spark.createDataFrame(data, "feature string, coefficient double")
+
+
+def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, levels, x, model = _onehot_full_fit(spark, data_dir)
+    return ml.predict(model, x)
+
+
+def fatality_text_model_stratified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classification report of the rebalanced text model on a stratified
+    hold-out; the confusion matrix and accuracy are written beside it."""
+    out_dir = out_dir or work_dir(spark, "fatality_text_model_stratified")
+    ev = models.text_model(_cleaned_once(spark, data_dir), stratified=True)
+    ev.confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+    ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    return ev.report
+
+
+def fatality_text_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The text model trained from the cleaned CSV export, random 80/20 split."""
+    out_dir = out_dir or work_dir(spark, "fatality_text_model")
+    exported = collisions_csv_export(spark, data_dir, f"{out_dir}/export")
+    ev = models.text_model(exported, stratified=False)
+    ev.confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+    ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    return ev.report
+
+
+def fatality_onehot_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Confusion cells of the one-hot model on a 30% hold-out; accuracy is
+    written beside them."""
+    out_dir = out_dir or work_dir(spark, "fatality_onehot_model")
+    ev = models.onehot_model(_cleaned_once(spark, data_dir, [*ONEHOT_PREDICTORS, OUTCOME]))
+    ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    ev.report.write.mode("overwrite").parquet(f"{out_dir}/classification_report")
+    return ev.confusion
+
+
+def fatality_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every labelled cleaned crash with the rebalanced text model."""
+    c = _cleaned_once(spark, data_dir)
+    ev = models.text_model(c, stratified=True)
+    labelled = models.text_model_input(c)
+    text = build_row_text(labelled, models.text_columns(labelled.columns))
+    docs = labelled.select("collision_id", "label", text.alias("text"))
+    return models.score_text(ev.classifier, docs).select("collision_id", "probability", "prediction")
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+def collisions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned table as CSV text (replacing earlier output) and
+    return it read back with the cleaned schema."""
+    out_dir = out_dir or work_dir(spark, "collisions_csv_export")
+    table = cleaned(spark, data_dir)
+    csv.write_csv(table, out_dir)
+    return csv.read_csv(spark, out_dir, table.schema)
