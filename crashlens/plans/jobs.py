@@ -8,6 +8,8 @@ below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ from crashlens.functions.labels import recode_label
 from crashlens.functions.text import group_label
 from crashlens.functions.text import row_text as build_row_text
 from crashlens.schema import ONEHOT_PREDICTORS, OUTCOME
-from crashlens.sources.tables import read_raw_tables, read_table, work_dir
+from crashlens.schema import CRASHES
+from crashlens.sources.tables import read_raw_tables, read_table, table_path, work_dir
+from crashlens.streaming.upsert import LatestVersionUpsert, run_upsert_stream
 
 
 # ---------------------------------------------------------------- helpers
@@ -139,12 +143,10 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
 def raw_crash_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every crash version; write accepted and quarantined rows."""
     out_dir = out_dir or work_dir(spark, "raw_crash_validation")
-    checked = audit.validate_crashes(read_table(spark, data_dir, "crashes"))
-    checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/checked")
-    stored = spark.read.parquet(f"{out_dir}/checked")
-    stored.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    stored.where("not valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return stored.select("collision_id", "ingested_at", "valid", "reason")
+    checked = _materialized(audit.validate_crashes(read_table(spark, data_dir, "crashes")))
+    checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{out_dir}/accepted")
+    checked.where("not valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return checked.select("collision_id", "ingested_at", "valid", "reason")
 
 
 # ---------------------------------------------------------------- reports
@@ -498,3 +500,48 @@ def collisions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     table = cleaned(spark, data_dir)
     csv.write_csv(table, out_dir)
     return csv.read_csv(spark, out_dir, table.schema)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str, source: str, out_dir: str | None) -> str:
+    if out_dir:
+        return out_dir
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return work_dir(spark, name, digest)
+
+
+def _crash_day():
+    return parse_crash_date("crash_date")
+
+
+def streaming_latest_crash_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the crash feed into a latest-version table and return it.
+
+    Runs until every file now in the feed is merged; a later call resumes
+    from the streaming checkpoint and merges only new files.
+    """
+    source = table_path(data_dir, "crashes")
+    base = _stream_dirs(spark, "streaming_latest_crash_versions", source, out_dir)
+    handler = LatestVersionUpsert(f"{base}/latest", f"{base}/state")
+    run_upsert_stream(spark, source, CRASHES, handler, f"{base}/checkpoint")
+    return handler.read_target(spark).select(*CRASHES.fieldNames())
+
+
+def streaming_crash_counts_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep (crash_day, crash_count) current as crash versions stream in:
+    each crash counts once, under the date of its latest version."""
+    source = table_path(data_dir, "crashes")
+    base = _stream_dirs(spark, "streaming_crash_counts_by_day", source, out_dir)
+    handler = LatestVersionUpsert(f"{base}/latest", f"{base}/state", day_of=_crash_day)
+    run_upsert_stream(spark, source, CRASHES, handler, f"{base}/checkpoint")
+    return handler.read_day_counts(spark)
+
+
+def rule_predictions(labelled: DataFrame) -> DataFrame:
+    """(collision_id, label, prediction) of a fixed rule: predict a death when
+    the first contributing factor is 'Unsafe Speed' or the driver is
+    'Unlicensed'.  A baseline for the learned models."""
+    hit = (F.col("contributing_factor_vehicle_1") == "Unsafe Speed") | (F.col("driver_license_status") == "Unlicensed")
+    return labelled.select("collision_id", "label", F.when(hit, 1).otherwise(0).alias("prediction"))

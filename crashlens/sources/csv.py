@@ -74,3 +74,15 @@ def read_raw_csv(
                 c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return text.select(*cols)
+
+
+def ingest_raw_csv(spark: SparkSession, csv_root: str, out_dir: str, schemas) -> dict[str, DataFrame]:
+    """Load ``<csv_root>/<table>`` for each table of ``schemas`` (name ->
+    StructType) with ``read_raw_csv`` and write it as Parquet under
+    ``<out_dir>/<table>``, replacing earlier output.  Returns the written
+    tables."""
+    out = {}
+    for name, schema in schemas.items():
+        read_raw_csv(spark, f"{csv_root}/{name}", schema).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        out[name] = spark.read.parquet(f"{out_dir}/{name}")
+    return out

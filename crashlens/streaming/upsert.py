@@ -1,0 +1,201 @@
+"""Streaming upsert of crash versions into a latest-version table.
+
+The crash feed delivers new versions of a crash at any time, in any order.
+Each micro-batch is merged into a Parquet target that holds one row per
+``collision_id``: the version with the greatest ``ingested_at``.  An older
+version arriving after a newer one never replaces it; exact repeats change
+nothing.  Optionally the merge also emits per-day count changes: -1 for the
+day a crash leaves, +1 for the day it joins.
+
+The target is partitioned by a hash bucket of the key, so a batch rewrites
+only the buckets it touches (dynamic partition overwrite).  Each batch first
+writes its merged buckets and count changes to a staging folder named by
+batch id and marked complete by Spark's ``_SUCCESS`` file; only then are the
+target buckets replaced.  A batch that is run again after a failure reuses a
+complete staging folder instead of merging with a half-updated target, so a
+restart neither loses nor double counts a version.  (With a table format
+that supports MERGE, such as Delta Lake, the merge is one MERGE INTO.)
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crashlens.operators.dedup import latest_per_key
+
+BUCKET = "__bucket"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the ``batch=<id>`` subfolders that hold a ``_SUCCESS`` marker."""
+    if not path_exists(spark, folder):
+        return []
+    fs, p = _fs(spark, folder)
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+class LatestVersionUpsert:
+    """``foreachBatch`` handler merging batches into ``target``.
+
+    ``day_of`` maps a row to the day it is counted under; when given, the
+    handler also maintains per-day counts of keys under ``state/day_counts``.
+    """
+
+    def __init__(
+        self,
+        target: str,
+        state: str,
+        key: str = "collision_id",
+        version: str = "ingested_at",
+        buckets: int = 64,
+        day_of: Callable[[], Column] | None = None,
+    ):
+        self.target, self.state, self.key, self.version = target, state, key, version
+        self.buckets, self.day_of = buckets, day_of
+
+    # -- helpers
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def read_target(self, spark: SparkSession) -> DataFrame | None:
+        if not path_exists(spark, self.target):
+            return None
+        return spark.read.parquet(self.target)
+
+    def _staging(self, batch_id: int) -> str:
+        return f"{self.state}/staging/batch={batch_id}"
+
+    def _deltas(self, batch_id: int) -> str:
+        return f"{self.state}/day_deltas/batch={batch_id}"
+
+    # -- the handler
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staging = self._staging(batch_id)
+        wrote_staging = False
+        if not path_exists(spark, f"{staging}/_SUCCESS"):
+            self._stage(spark, batch, batch_id)
+            wrote_staging = True
+        staged = spark.read.parquet(staging)
+        if staged.limit(1).count() > 0:
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET)
+                .parquet(self.target)
+            )
+        if self.day_of is not None:
+            self._update_day_counts(spark, batch_id)
+        if wrote_staging:
+            delete_path(spark, staging)
+
+    def _stage(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        columns = batch.columns
+        incoming = latest_per_key(batch, self.key, self.version).withColumn(BUCKET, self._bucket())
+        incoming = incoming.checkpoint(eager=True)
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        current = self.read_target(spark)
+        if current is not None and touched:
+            current = current.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+            both = current.unionByName(incoming)
+        else:
+            current = None
+            both = incoming
+        merged = latest_per_key(both, self.key, self.version)
+        if self.day_of is not None:
+            self._stage_deltas(spark, batch_id, incoming, current, merged)
+        merged.write.mode("overwrite").parquet(self._staging(batch_id))
+
+    def _stage_deltas(self, spark, batch_id, incoming, current, merged) -> None:
+        k, v = self.key, self.version
+        keys = incoming.select(k)
+        new = merged.join(keys, k).select(k, F.col(v).alias("__new_v"), self.day_of().alias("__new_day"))
+        if current is not None:
+            old = current.join(keys, k).select(k, F.col(v).alias("__old_v"), self.day_of().alias("__old_day"))
+            pairs = new.join(old, k, "left")
+        else:
+            pairs = new.withColumn("__old_v", F.lit(None).cast(new.schema["__new_v"].dataType)).withColumn(
+                "__old_day", F.lit(None).cast("date")
+            )
+        changed = pairs.where(F.col("__old_v").isNull() | (F.col("__old_v") != F.col("__new_v")))
+        minus = changed.where(F.col("__old_v").isNotNull()).select(
+            F.col("__old_day").alias("crash_day"), F.lit(-1).cast("long").alias("delta")
+        )
+        plus = changed.select(F.col("__new_day").alias("crash_day"), F.lit(1).cast("long").alias("delta"))
+        deltas = minus.unionByName(plus).groupBy("crash_day").agg(F.sum("delta").alias("delta"))
+        deltas.write.mode("overwrite").parquet(self._deltas(batch_id))
+
+    def _update_day_counts(self, spark: SparkSession, batch_id: int) -> None:
+        folder = f"{self.state}/day_counts"
+        done = committed_batches(spark, folder)
+        if batch_id in done:
+            return
+        previous = [b for b in done if b < batch_id]
+        deltas = spark.read.parquet(self._deltas(batch_id))
+        if previous:
+            base = spark.read.parquet(f"{folder}/batch={previous[-1]}").select("crash_day", F.col("crash_count").alias("delta"))
+            deltas = base.unionByName(deltas)
+        counts = deltas.groupBy("crash_day").agg(F.sum("delta").cast("long").alias("crash_count"))
+        counts.where(F.col("crash_count") != 0).coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    def read_day_counts(self, spark: SparkSession) -> DataFrame:
+        folder = f"{self.state}/day_counts"
+        done = committed_batches(spark, folder)
+        if not done:
+            return spark.createDataFrame([], "crash_day date, crash_count long")
+        return spark.read.parquet(f"{folder}/batch={done[-1]}")
+
+
+def run_upsert_stream(
+    spark: SparkSession,
+    source: str,
+    schema,
+    handler: LatestVersionUpsert,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Process every file now in ``source`` (Parquet) and stop.
+
+    The streaming checkpoint records which files were merged, so the next
+    call picks up only files that arrived since.
+    """
+    fs, p = _fs(spark, source)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        # A stream source must be a folder or a pattern: match the one file.
+        source = f"{source[:-1]}[{source[-1]}]"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (
+        reader.parquet(source)
+        .writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
