@@ -35,10 +35,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_COMMON).option("quoteAll", "true").csv(path)
 
 
+# Text that never occurs in data: an unquoted empty field maps to it and so
+# reads as null, while a quoted empty field stays an empty text.
+_NULL_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with ``schema``."""
     return (
         spark.read.options(**_COMMON)
+        .option("nullValue", _NULL_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
