@@ -27,7 +27,7 @@ REPORT_COLUMNS = {
 # Key columns of each report, in order.
 REPORT_KEYS = {
     "hour": ["hour"],
-    "weekday": ["day_of_week"],
+    "weekday": ["day_order"],
     "year": ["year"],
     "borough": ["borough"],
     "zipcode": ["zip_code"],
