@@ -79,3 +79,10 @@ def classification_report(df: DataFrame, label: str = "label", prediction: str =
         F.col("f1").cast("double"),
         F.col("support").cast("long"),
     )
+
+
+def round_columns(df: DataFrame, columns, places: int) -> DataFrame:
+    """Round the given numeric columns half up to ``places`` decimals, for
+    display; the evaluation tables themselves are kept unrounded."""
+    wanted = set(columns)
+    return df.select(*[F.round(F.col(c), places).alias(c) if c in wanted else F.col(c) for c in df.columns])

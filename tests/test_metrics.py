@@ -40,3 +40,10 @@ def test_never_predicted_class_scores_zero(spark):
 def test_empty_accuracy_is_null(spark):
     df = spark.createDataFrame([], "label int, prediction int")
     assert metrics.accuracy(df).collect()[0]["accuracy"] is None
+
+
+def test_round_columns_half_up(spark):
+    df = spark.createDataFrame([("a", 0.12345, 2.5)], "k string, x double, y double")
+    row = metrics.round_columns(df, ["x", "y"], 4).collect()[0]
+    assert (row["k"], row["x"], row["y"]) == ("a", 0.1235, 2.5)
+    assert metrics.round_columns(df, ["y"], 0).collect()[0]["y"] == 3.0
