@@ -4,7 +4,7 @@ the dirty copy of the tables."""
 import pytest
 
 from crashlens.plans import jobs
-from crashlens.plans.reference_sql import STATEMENTS
+from crashlens.plans.sql_statements import STATEMENTS
 from helpers import duck, multiset
 
 JOBS = {
@@ -46,6 +46,6 @@ def test_matches_sql(spark, name, folder):
 
 
 def test_multiway_join_row_count(spark, sf001):
-    from crashlens.plans.reference_sql import MULTIWAY_JOIN_ROW_COUNT
+    from crashlens.plans.sql_statements import MULTIWAY_JOIN_ROW_COUNT
 
     assert jobs.multiway_join(spark, sf001).count() == duck(sf001, MULTIWAY_JOIN_ROW_COUNT)[0][0]
