@@ -36,10 +36,9 @@ def features(text: str | None, n_chars: int | None) -> tuple[np.ndarray, np.ndar
     raw, words, lines = text.encode(), text.split(), text.split("\n")
     counts = Counter(words)
     size, n = max(1, len(raw)), max(1, len(words))
-    lower = text.lower()
     shares = (
         sum(map(len, words)) / n / 20,
-        sum(a != b for a, b in zip(text, lower)) / max(1, len(text)) if text != lower else 0.0,
+        (size - len(raw.translate(None, CAPITALS))) / size,
         (size - len(raw.translate(None, PUNCTUATION))) / size,
         (size - len(raw.translate(None, b"#*$%&|<>"))) / size,
         (size - len(raw.translate(None, b"0123456789"))) / size,
