@@ -25,7 +25,6 @@ from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -69,9 +68,10 @@ def fingerprint(text: str | None, shingle: int) -> int:
 def simhash(text: Column, shingle: int) -> Column:
     """``fingerprint`` as a column function."""
 
-    @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: fingerprint(t, shingle)).astype("int64")
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(i, 256).to_pylist() for i in range(0, len(texts), 256))  # few texts in memory at once
+        return pa.array([fingerprint(t, shingle) for part in parts for t in part], pa.int64())
 
     return hashed(text)
 
