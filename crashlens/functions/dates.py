@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from crashlens.functions._util import col_of
 
 # Whole-text H:mm: hour 0-23 in one or two digits, minute in exactly two.
-_TIME_RE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+_TIME_RE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 # Whole-text month/day/year with one- or two-digit month and day and a two- or
 # four-digit year.
-_DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+_DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})\z"
 
 
 def hour_of_day(c) -> Column:

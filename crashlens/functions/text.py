@@ -40,14 +40,16 @@ def group_label(keys: Sequence, count=None, sep: str = ", ") -> Column:
 def plain_decimal(c) -> Column:
     """A double as its shortest exact decimal with at least one fractional
     digit and no exponent (38.0, 0.25, 10000000.0); other types as text."""
-    c = col_of(c)
-    text = c.cast("string")
-    # Very large or very small magnitudes print with an exponent; expand them
-    # through an exact decimal and strip the padding zeros.
-    expanded = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.when(text.contains("E"), F.coalesce(expanded, text)).otherwise(text)
+    text = col_of(c).cast("string")
+    # Very large and very small numbers print with an exponent: move the point in their digits instead.
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", i)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    power = part(4).try_cast("int")
+    above = F.when(F.length(digits) > power + 1, F.substring(digits, F.lit(1), power + 1)).otherwise(F.rpad(digits, power + 1, "0"))
+    below = F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits))).otherwise("0")
+    large = F.concat(part(1), above, F.lit("."), below)
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(text.contains("E"), F.when(power >= 0, large).otherwise(small)).otherwise(text)
 
 
 def row_text(df: DataFrame, columns: Sequence[str]) -> Column:

@@ -1,7 +1,9 @@
-"""Truncated SVD and PCA of a long-form matrix through its Gram matrix.
+"""Truncated SVD and PCA of a long-form matrix.
 
-The matrix is a DataFrame of (row, feature index, value) cells.  Its Gram
-matrix ``X^T X`` and column sums are aggregated by Spark: every row emits the
+The matrix is a DataFrame of (row, feature index, value) cells.  The SVD is
+iterative over sparse rows and takes any number of features.  PCA needs the
+covariance of all feature pairs: the Gram matrix ``X^T X`` and column sums are
+aggregated by Spark: every row emits the
 products of its own cells only (a row document has a few dozen terms), each
 task pre-sums them per feature pair, and the shuffle carries at most one
 value per pair and task.  The feature-by-feature result is model-sized (the
@@ -17,6 +19,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.mllib.linalg import Vectors, VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +53,6 @@ def _check_size(n_features: int) -> None:
         )
 
 
-def dense_gram(cells: DataFrame, row: str, index: str, value: str, n_features: int) -> np.ndarray:
-    """The symmetric Gram matrix as a NumPy array (exact for integer counts)."""
-    _check_size(n_features)
-    g = np.zeros((n_features, n_features))
-    for r in gram_cells(cells, row, index, value).collect():
-        g[r["i"], r["j"]] = r["g"]
-        g[r["j"], r["i"]] = r["g"]
-    return g
-
-
 def exact_covariance(cells: DataFrame, row: str, index: str, value: str, n_features: int, n_rows: int) -> np.ndarray:
     """Sample covariance (n - 1) of the columns, absent cells being 0.
 
@@ -115,18 +110,37 @@ class TruncatedSVD:
     basis: np.ndarray
 
 
+def _sparse_rows(cells: DataFrame, row: str, index: str, value: str, n_features: int) -> DataFrame:
+    """One sparse vector per matrix row."""
+    entries = F.collect_list(F.struct(F.col(index).cast("int").alias("i"), F.col(value).cast("double").alias("v")))
+    vector = F.udf(lambda found: Vectors.sparse(n_features, [(e.i, e.v) for e in found]), VectorUDT())
+    return cells.groupBy(row).agg(entries.alias("entries")).select(vector("entries").alias("features"))
+
+
 def truncated_svd(cells: DataFrame, row: str, index: str, value: str, n_features: int, k: int) -> TruncatedSVD:
     """The ``k`` largest singular values of the uncentred matrix (fewer when
     the rank is lower: values under ``ZERO_TOLERANCE`` times the largest are
-    dropped), with sign-fixed right singular vectors."""
-    if n_features == 0:
-        return TruncatedSVD(np.zeros(0), np.zeros((0, 0)))
-    vals, vecs = _descending_eigh(dense_gram(cells, row, index, value, n_features))
-    sv = np.sqrt(np.clip(vals, 0, None))
-    if sv.size == 0 or sv[0] == 0:
-        return TruncatedSVD(np.zeros(0), np.zeros((n_features, 0)))
-    keep = min(k, int(np.sum(sv >= ZERO_TOLERANCE * sv[0])))
-    return TruncatedSVD(sv[:keep], _fix_signs(vecs[:, :keep]))
+    dropped), with sign-fixed right singular vectors.
+
+    Spark multiplies the sparse rows with one vector at a time, so the driver
+    holds vectors only, however many features there are.  A value is then taken
+    as the length of the rows' projections: the square root of an eigenvalue
+    would show rounding errors as further components.
+    """
+    none = TruncatedSVD(np.zeros(0), np.zeros((n_features, 0)))
+    cells = cells.where(F.col(value) != 0)
+    if n_features == 0 or cells.isEmpty():
+        return none
+    rows = _sparse_rows(cells, row, index, value, n_features).persist(StorageLevel.MEMORY_AND_DISK)
+    found = RowMatrix(rows).computeSVD(min(k, n_features), rCond=ZERO_TOLERANCE)
+    rows.unpersist()
+    basis = found.V.toArray()
+    lengths = project(cells, row, index, value, basis).groupBy("component").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("s"))
+    values = np.zeros(basis.shape[1])
+    for r in lengths.collect():  # k rows at most
+        values[r["component"] - 1] = r["s"]
+    order = [i for i in np.argsort(-values, kind="stable") if values[i] >= ZERO_TOLERANCE * values.max()]
+    return TruncatedSVD(values[order], _fix_signs(basis[:, order]))
 
 
 @dataclass
@@ -152,9 +166,6 @@ def pca(cells: DataFrame, row: str, index: str, value: str, n_features: int, n_r
 
 def basis_table(spark, basis: np.ndarray, index: str = "feature_index") -> DataFrame:
     """(feature index, component 1..k, weight) of a features x k basis."""
-    cells = basis.shape[0] * basis.shape[1]
-    if cells > MAX_BROADCAST_CELLS:
-        raise ValueError(f"basis of {cells} cells is too large to broadcast")
     rows = [(int(i), int(c + 1), float(basis[i, c])) for i in range(basis.shape[0]) for c in range(basis.shape[1])]
     return spark.createDataFrame(rows, f"{index} int, component int, weight double")
 
@@ -166,7 +177,8 @@ def project(cells: DataFrame, row: str, index: str, value: str, basis: np.ndarra
     """
     spark = cells.sparkSession
     k = basis.shape[1] if basis.ndim == 2 else 0
-    b = F.broadcast(basis_table(spark, basis, index))
+    b = basis_table(spark, basis, index)
+    b = F.broadcast(b) if basis.size <= MAX_BROADCAST_CELLS else b
     scores = cells.join(b, index).groupBy(row, "component").agg(F.sum(F.col(value) * F.col("weight")).alias("score"))
     if rows is not None and k > 0:
         empty = rows.select(row).distinct().join(cells.select(row).distinct(), row, "left_anti")

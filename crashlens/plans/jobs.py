@@ -38,6 +38,11 @@ def raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_raw_tables(spark, data_dir)
 
 
+def _job_dir(spark: SparkSession, name: str, source: str, out_dir: str | None) -> str:
+    """Where a job writes: ``out_dir``, or a folder of its own for each source."""
+    return out_dir or work_dir(spark, name, hashlib.sha1(source.encode()).hexdigest()[:12])
+
+
 def cleaned(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """The cleaned table, restricted to ``columns`` when given."""
     t = raw(spark, data_dir)
@@ -60,7 +65,7 @@ def clean_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     and kept flag per column, row and column counts per stage, and null
     counts before and after filling.  Returns the cleaned table as written.
     """
-    out_dir = out_dir or work_dir(spark, "clean_collisions")
+    out_dir = _job_dir(spark, "clean_collisions", data_dir, out_dir)
     cleaning = plan_cleaning(raw(spark, data_dir))
     cleaning.rollup = _materialized(cleaning.rollup)
     before = cleaning.deduplicated()
@@ -95,11 +100,6 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_count_table(cleaning, before, fill_nulls_by_type(before))
 
 
-def clean_collisions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table, computed lazily (no files written)."""
-    return cleaned(spark, data_dir)
-
-
 def preview_collisions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return cleaned(spark, data_dir).orderBy("collision_id").limit(n)
 
@@ -142,7 +142,7 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 def raw_crash_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every crash version; write accepted and quarantined rows."""
-    out_dir = out_dir or work_dir(spark, "raw_crash_validation")
+    out_dir = _job_dir(spark, "raw_crash_validation", data_dir, out_dir)
     checked = _materialized(audit.validate_crashes(read_table(spark, data_dir, "crashes")))
     checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{out_dir}/accepted")
     checked.where("not valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
@@ -236,7 +236,7 @@ def report_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def collision_report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the seven menu reports once over the cleaned table, write each
     as its own table and return them together as (report, group_key, crash_count)."""
-    out_dir = out_dir or work_dir(spark, "collision_report_suite")
+    out_dir = _job_dir(spark, "collision_report_suite", data_dir, out_dir)
     c = _materialized(cleaned(spark, data_dir, _all_report_columns()))
     out = None
     for name in reports.REPORT_COLUMNS:
@@ -415,7 +415,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_exploration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Class counts, explained variance, covariance and loadings of the text
     features; writes all four tables and returns the explained variance."""
-    out_dir = out_dir or work_dir(spark, "pca_exploration")
+    out_dir = _job_dir(spark, "pca_exploration", data_dir, out_dir)
     injury_class_counts(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
     result, terms = _text_pca(spark, data_dir)
     exploration.feature_covariance_table(spark, result, terms).write.mode("overwrite").parquet(f"{out_dir}/feature_covariance")
@@ -453,7 +453,7 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def fatality_text_model_stratified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classification report of the rebalanced text model on a stratified
     hold-out; the confusion matrix and accuracy are written beside it."""
-    out_dir = out_dir or work_dir(spark, "fatality_text_model_stratified")
+    out_dir = _job_dir(spark, "fatality_text_model_stratified", data_dir, out_dir)
     ev = models.text_model(_cleaned_once(spark, data_dir), stratified=True)
     ev.confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
@@ -462,7 +462,7 @@ def fatality_text_model_stratified(spark: SparkSession, data_dir: str, out_dir:
 
 def fatality_text_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The text model trained from the cleaned CSV export, random 80/20 split."""
-    out_dir = out_dir or work_dir(spark, "fatality_text_model")
+    out_dir = _job_dir(spark, "fatality_text_model", data_dir, out_dir)
     exported = collisions_csv_export(spark, data_dir, f"{out_dir}/export")
     ev = models.text_model(exported, stratified=False)
     ev.confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
@@ -473,7 +473,7 @@ def fatality_text_model(spark: SparkSession, data_dir: str, out_dir: str | None
 def fatality_onehot_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Confusion cells of the one-hot model on a 30% hold-out; accuracy is
     written beside them."""
-    out_dir = out_dir or work_dir(spark, "fatality_onehot_model")
+    out_dir = _job_dir(spark, "fatality_onehot_model", data_dir, out_dir)
     ev = models.onehot_model(_cleaned_once(spark, data_dir, [*ONEHOT_PREDICTORS, OUTCOME]))
     ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
     ev.report.write.mode("overwrite").parquet(f"{out_dir}/classification_report")
@@ -496,7 +496,7 @@ def fatality_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def collisions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned table as CSV text (replacing earlier output) and
     return it read back with the cleaned schema."""
-    out_dir = out_dir or work_dir(spark, "collisions_csv_export")
+    out_dir = _job_dir(spark, "collisions_csv_export", data_dir, out_dir)
     table = cleaned(spark, data_dir)
     csv.write_csv(table, out_dir)
     return csv.read_csv(spark, out_dir, table.schema)
@@ -505,13 +505,6 @@ def collisions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, name: str, source: str, out_dir: str | None) -> str:
-    if out_dir:
-        return out_dir
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_dir(spark, name, digest)
-
-
 def _crash_day():
     return parse_crash_date("crash_date")
 
@@ -523,17 +516,18 @@ def streaming_latest_crash_versions(spark: SparkSession, data_dir: str, out_dir:
     from the streaming checkpoint and merges only new files.
     """
     source = table_path(data_dir, "crashes")
-    base = _stream_dirs(spark, "streaming_latest_crash_versions", source, out_dir)
+    base = _job_dir(spark, "streaming_latest_crash_versions", source, out_dir)
     handler = LatestVersionUpsert(f"{base}/latest", f"{base}/state")
     run_upsert_stream(spark, source, CRASHES, handler, f"{base}/checkpoint")
-    return handler.read_target(spark).select(*CRASHES.fieldNames())
+    latest = handler.read_target(spark)
+    return spark.createDataFrame([], CRASHES) if latest is None else latest.select(*CRASHES.fieldNames())
 
 
 def streaming_crash_counts_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep (crash_day, crash_count) current as crash versions stream in:
     each crash counts once, under the date of its latest version."""
     source = table_path(data_dir, "crashes")
-    base = _stream_dirs(spark, "streaming_crash_counts_by_day", source, out_dir)
+    base = _job_dir(spark, "streaming_crash_counts_by_day", source, out_dir)
     handler = LatestVersionUpsert(f"{base}/latest", f"{base}/state", day_of=_crash_day)
     run_upsert_stream(spark, source, CRASHES, handler, f"{base}/checkpoint")
     return handler.read_day_counts(spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.schema import TABLES
+from crashlens.schema import RAW_SCHEMAS, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,8 +12,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One Parquet table ``<data_dir>/<name>.parquet``; the raw collision tables
+    are read with their fixed schemas."""
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
