@@ -58,8 +58,3 @@ def running_total(report: DataFrame, order_col: str, value_col: str, out_col: st
     """
     w = Window.orderBy(F.col(order_col).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return report.withColumn(out_col, F.sum(value_col).over(w))
-
-
-def peak(report: DataFrame, count_col: str = COUNT) -> Column:
-    """Aggregate expression: the largest group count."""
-    return F.max(count_col)

@@ -180,13 +180,6 @@ def report_table(cleaned: DataFrame, name: str) -> DataFrame:
     raise ValueError(f"unknown report {name!r}")
 
 
-def report_rows(cleaned: DataFrame, name: str) -> DataFrame:
-    """(report, group_key, crash_count) form of one report."""
-    return report_table(cleaned, name).select(
-        F.lit(name).alias("report"), group_label(REPORT_KEYS[name]).alias("group_key"), F.col(COUNT)
-    )
-
-
 def report_peaks(cleaned: DataFrame) -> DataFrame:
     """(report, peak_count): the largest group count of each report."""
     parts = [
