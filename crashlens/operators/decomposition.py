@@ -2,13 +2,13 @@
 
 The matrix is a DataFrame of (row, feature index, value) cells.  The SVD is
 iterative over sparse rows and takes any number of features.  PCA needs the
-covariance of all feature pairs: the Gram matrix ``X^T X`` and column sums are
-aggregated by Spark: every row emits the
-products of its own cells only (a row document has a few dozen terms), each
-task pre-sums them per feature pair, and the shuffle carries at most one
-value per pair and task.  The feature-by-feature result is model-sized (the
-square of the vocabulary, independent of the row count) and is decomposed on
-the driver with NumPy, as Spark ML's PCA does with its covariance matrix.
+covariance of all feature pairs: every row emits the products of its own cells
+only (a row document has a few dozen terms), each task pre-sums them per
+feature pair, and the shuffle carries at most one value per pair and task.
+All components of a covariance can't be found piecewise, so PCA decomposes the
+feature-by-feature matrix with NumPy on the driver, as Spark ML's does.  Its
+size is the square of the number of features, whatever the number of rows:
+30,000 features need about 20 GB there.
 
 Projections of the rows (``X V``) go back to Spark: the basis is broadcast,
 its size checked, and the cells are joined to it and summed per row.
@@ -25,9 +25,6 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of features decomposed on the driver (a dense square of
-# doubles: 4096^2 * 8 bytes = 128 MiB).
-MAX_FEATURES = 4096
 # Largest basis (features x components) broadcast to the tasks.
 MAX_BROADCAST_CELLS = 4_000_000
 # Relative size under which a singular value or eigenvalue counts as zero.
@@ -46,42 +43,50 @@ def column_sums(cells: DataFrame, index: str, value: str) -> DataFrame:
     return cells.groupBy(F.col(index).alias("i")).agg(F.sum(value).alias("s"))
 
 
-def _check_size(n_features: int) -> None:
-    if n_features > MAX_FEATURES:
-        raise ValueError(
-            f"{n_features} features exceed the {MAX_FEATURES} decomposed on the driver; cap the vocabulary"
-        )
-
-
 def exact_covariance(cells: DataFrame, row: str, index: str, value: str, n_features: int, n_rows: int) -> np.ndarray:
     """Sample covariance (n - 1) of the columns, absent cells being 0.
 
-    For integer cells ``n * g_ij - s_i * s_j`` is formed in exact integer
-    arithmetic before the one division, so no cancellation error enters.
+    ``n * g_ij - s_i * s_j`` is formed before the one division, in extended
+    precision: counts stay exact, so no cancellation error enters.
     """
-    _check_size(n_features)
     if n_rows < 2:
         return np.full((n_features, n_features), np.nan)
-    g = [[0] * n_features for _ in range(n_features)]
-    for r in gram_cells(cells, row, index, value).collect():
-        v = r["g"]
-        v = int(v) if float(v).is_integer() else v
-        g[r["i"]][r["j"]] = v
-        g[r["j"]][r["i"]] = v
-    s = [0] * n_features
-    for r in column_sums(cells, index, value).collect():
-        v = r["s"]
-        s[r["i"]] = int(v) if float(v).is_integer() else v
-    n = n_rows
-    out = np.empty((n_features, n_features))
-    denom = n * (n - 1)
-    for i in range(n_features):
-        for j in range(i, n_features):
-            num = n * g[i][j] - s[i] * s[j]
-            out[i, j] = out[j, i] = num / denom
+    g = gram_cells(cells, row, index, value).toPandas()
+    sums = column_sums(cells, index, value).toPandas()
+    s = np.zeros(n_features, dtype=np.longdouble)
+    s[sums["i"].to_numpy()] = sums["s"].to_numpy()
+    out = np.zeros((n_features, n_features))
+    i, j = g["i"].to_numpy(), g["j"].to_numpy()
+    out[i, j] = out[j, i] = g["g"].to_numpy()
+    for k in range(n_features):  # row by row, to hold one row in extended precision
+        out[k] = (n_rows * out[k].astype(np.longdouble) - s[k] * s) / (np.longdouble(n_rows) * (n_rows - 1))
     return out
 
 
+def covariance_cells(cells: DataFrame, row: str, index: str, value: str, n_features: int, n_rows: int) -> DataFrame:
+    """(i, j, covariance) for every pair of columns i > j, zeros included,
+    null for fewer than two rows.
+
+    Spark lists and computes the pairs, so their number isn't bound by the
+    driver's memory.
+    """
+    spark = cells.sparkSession
+    later = F.col("id").cast("int")
+    pairs = spark.range(1, max(1, n_features)).select(later.alias("i"), F.explode(F.sequence(F.lit(0), later - 1)).alias("j"))
+    if n_rows < 2:
+        return pairs.withColumn("covariance", F.lit(None).cast("double"))
+    # Pairs come as i <= j from the Gram matrix: swap them.
+    gram = gram_cells(cells, row, index, value).select(F.col("j").alias("i"), F.col("i").alias("j"), "g")
+    sums = column_sums(cells, index, value)
+    product = F.coalesce("g", F.lit(0)) * n_rows - F.col("s_i") * F.col("s_j")
+    return (
+        pairs.join(gram, ["i", "j"], "left")
+        .join(sums.withColumnRenamed("s", "s_i"), "i")
+        .join(sums.select(F.col("i").alias("j"), F.col("s").alias("s_j")), "j")
+        .select("i", "j", (product / (float(n_rows) * (n_rows - 1))).alias("covariance"))
+    )
+
+
 def _fix_signs(vectors: np.ndarray) -> np.ndarray:
     """Make each column's largest-magnitude weight positive (ties: lowest index)."""
     out = vectors.copy()
@@ -110,11 +115,11 @@ class TruncatedSVD:
     basis: np.ndarray
 
 
-def _sparse_rows(cells: DataFrame, row: str, index: str, value: str, n_features: int) -> DataFrame:
-    """One sparse vector per matrix row."""
+def sparse_rows(cells: DataFrame, row: str, index: str, value: str, n_features: int) -> DataFrame:
+    """(row, features): one sparse vector per matrix row."""
     entries = F.collect_list(F.struct(F.col(index).cast("int").alias("i"), F.col(value).cast("double").alias("v")))
     vector = F.udf(lambda found: Vectors.sparse(n_features, [(e.i, e.v) for e in found]), VectorUDT())
-    return cells.groupBy(row).agg(entries.alias("entries")).select(vector("entries").alias("features"))
+    return cells.groupBy(row).agg(entries.alias("entries")).select(row, vector("entries").alias("features"))
 
 
 def truncated_svd(cells: DataFrame, row: str, index: str, value: str, n_features: int, k: int) -> TruncatedSVD:
@@ -131,7 +136,7 @@ def truncated_svd(cells: DataFrame, row: str, index: str, value: str, n_features
     cells = cells.where(F.col(value) != 0)
     if n_features == 0 or cells.isEmpty():
         return none
-    rows = _sparse_rows(cells, row, index, value, n_features).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = sparse_rows(cells, row, index, value, n_features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     found = RowMatrix(rows).computeSVD(min(k, n_features), rCond=ZERO_TOLERANCE)
     rows.unpersist()
     basis = found.V.toArray()

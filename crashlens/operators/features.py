@@ -21,14 +21,14 @@ def tokenize_rows(docs: DataFrame, id_col: str, text_col: str = "text") -> DataF
     return docs.select(id_col, tokenize(text_col).alias("tokens"))
 
 
-def vocabulary(tokens: DataFrame, id_col: str, tokens_col: str = "tokens") -> DataFrame:
-    """(term, term_index, doc_count) of every distinct token.
+def vocabulary(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """(term, term_index, doc_count) of every distinct token; one row per document.
 
     ``term_index`` runs from 0 in ascending code-point order (Spark orders
     strings by their UTF-8 bytes, which is code-point order).  The numbering
     window runs over the vocabulary, one row per distinct term.
     """
-    per_doc = tokens.select(id_col, F.explode(tokens_col).alias("term")).distinct()
+    per_doc = tokens.select(F.explode(F.array_distinct(tokens_col)).alias("term"))
     counts = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
     return counts.withColumn("term_index", (F.row_number().over(Window.orderBy("term")) - 1).cast("int")).select(
         "term", "term_index", "doc_count"
@@ -39,11 +39,15 @@ def term_counts(tokens: DataFrame, vocab: DataFrame, id_col: str, tokens_col: st
     """(id, term, term_index, term_count) for every term a document holds.
 
     Terms outside ``vocab`` are left out, so a vocabulary fitted on training
-    rows can be applied to held-out rows.
+    rows can be applied to held-out rows.  ``tokens`` has one row per document,
+    so repeats are counted inside the row, without a shuffle.
     """
-    cells = tokens.select(id_col, F.explode(tokens_col).alias("term")).groupBy(id_col, "term").agg(
-        F.count(F.lit(1)).alias("term_count")
-    )
+    def counts(words: Column) -> Column:
+        count = lambda t: F.size(F.filter(words, lambda other: other == t)).cast("long")
+        return F.transform(F.array_distinct(words), lambda t: F.struct(t.alias("term"), count(t).alias("term_count")))
+
+    # Inside a transform the tokens have a value; outside, Spark would split the text again for every term.
+    cells = tokens.select(id_col, F.inline(F.flatten(F.transform(F.array(tokens_col), counts))))
     return cells.join(vocab.select("term", "term_index"), "term").select(id_col, "term", "term_index", "term_count")
 
 

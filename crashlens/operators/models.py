@@ -8,8 +8,9 @@ rows, with standardisation off so the penalty applies to the raw weights.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +19,17 @@ def fit_logistic(
     df: DataFrame,
     features: str = "features",
     label: str = "label",
+    weight: str | None = None,
     C: float = 1.0,
     max_iter: int = 1000,
     tol: float = 1e-12,
 ) -> LogisticRegressionModel:
-    """Fit on every row of ``df`` (persist it first when it is expensive)."""
-    n = df.count()
-    if n == 0:
+    """Fit on every row of ``df`` (persist it first when it is expensive).
+
+    ``weight`` names a column that says how many equal rows a row stands for.
+    """
+    n = df.agg(F.sum(weight) if weight else F.count(F.lit(1))).first()[0]
+    if not n:
         raise ValueError("no training rows")
     lr = LogisticRegression(
         featuresCol=features,
@@ -36,20 +41,28 @@ def fit_logistic(
         maxIter=max_iter,
         tol=tol,
         family="binomial",
+        **({"weightCol": weight} if weight else {}),
     )
     return lr.fit(df.withColumn(label, F.col(label).cast("double")))
 
 
-def predict(model: LogisticRegressionModel, df: DataFrame, keep=("collision_id",)) -> DataFrame:
-    """``keep`` columns plus probability of class 1 and prediction
-    (1 exactly when the probability exceeds 0.5)."""
-    out = model.transform(df)
-    prob = vector_to_array(F.col(model.getProbabilityCol()))[1]
-    cols = [c for c in keep if c in df.columns]
-    return out.select(
-        *cols,
-        prob.alias("probability"),
-        F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
+def score_cells(
+    rows: DataFrame, cells: DataFrame, key: str, index: str, value: str, weights: Sequence[float], intercept: float
+) -> DataFrame:
+    """``rows`` with the probability of class 1 and the prediction (1 exactly
+    when the probability exceeds 0.5).
+
+    ``cells`` holds the rows' non-zero features in long form; a row without any
+    gets the intercept alone.
+    """
+    table = rows.sparkSession.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], f"{index} int, __w double")
+    sums = cells.join(table, index).groupBy(key).agg(F.sum(F.col(value) * F.col("__w")).alias("__z"))
+    z = F.coalesce("__z", F.lit(0.0)) + float(intercept)
+    return (
+        rows.join(sums, key, "left")
+        .withColumn("probability", 1 / (1 + F.exp(-z)))
+        .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+        .drop("__z")
     )
 
 

@@ -6,9 +6,10 @@ depends only on the seed and the ids, never on partitioning.
 
 To stay distributed, rows are bucketed by the top bits of their hash.  One
 small aggregate counts rows per bucket; from those counts the driver finds the
-bucket where the wanted size is reached, and one lookup inside that bucket
-(about ``rows / 4096`` rows) finds the exact cut-off.  Selection is then a
-plain filter.  Positions of a permutation are bucket offsets plus a rank
+bucket where the wanted size is reached.  That bucket is counted again by the
+next bits, which leaves about ``rows / 16 million`` rows to order for the exact
+cut-off.  Selection is then a plain filter.  The input is read several times:
+pass narrow rows that are written already.  Positions of a permutation are bucket offsets plus a rank
 within the bucket, a window partitioned by bucket.
 """
 
@@ -58,18 +59,28 @@ def _cutoffs(hdf: DataFrame, wanted: Mapping, ids: Sequence[str], group: str | N
         seen = 0
         for b, n in buckets:
             if seen + n >= n_wanted:
-                rank = n_wanted - seen
                 inside = hdf.where(F.col(_B) == b)
                 if group:
                     inside = inside.where(F.col(group) == g)
-                last = inside.orderBy(F.col(_H), *[F.col(c) for c in ids]).offset(rank - 1).limit(1)
-                row = last.select(_B, _H, *ids).collect()[0]
-                out[g] = tuple(row)
+                out[g] = _row_at(inside, n_wanted - seen, ids)
                 break
             seen += n
     return out
 
 
+def _row_at(bucket: DataFrame, rank: int, ids: Sequence[str]) -> tuple:
+    """(bucket, hash, ids) of the ``rank``-th row of one bucket in hash order."""
+    # Within a bucket hashes share their top bits, so the next bits order like the hash.
+    fine = F.shiftrightunsigned(F.col(_H), 64 - 2 * BUCKET_BITS).bitwiseAND(2**BUCKET_BITS - 1)
+    counts = bucket.groupBy(fine.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()
+    for part, n in sorted(tuple(r) for r in counts):
+        if rank <= n:
+            break
+        rank -= n
+    rows = bucket.where(fine == part).select(_B, _H, *ids).orderBy(_H, *ids).limit(rank).collect()
+    return tuple(rows[-1])
+
+
 def _selected(cutoffs: Mapping, ids: Sequence[str], group: str | None) -> Column:
     cond = F.lit(False)
     for g, cut in cutoffs.items():

@@ -199,18 +199,18 @@ def plan_cleaning(
 
 
 def cleaned_collisions(
-    crashes: DataFrame,
-    vehicles: DataFrame,
-    persons: DataFrame,
-    only_columns: Sequence[str] | None = None,
+    tables: Mapping[str, DataFrame], only_columns: Sequence[str] | None = None, if_kept: Sequence[str] = ()
 ) -> DataFrame:
-    """The cleaned table (lazy, after one small profiling job).
+    """The cleaned table of the raw ``tables`` (name -> DataFrame, in join order).
 
-    Raises if a column in ``only_columns`` is removed by the cleaning.
+    Raises if a column in ``only_columns`` is removed by the cleaning; columns
+    in ``if_kept`` may be missing from the result.  The raw tables are read
+    once: the rows per crash are checkpointed, and both the sentinel shares and
+    the result come from there.
     """
-    cleaning = plan_cleaning(
-        {"crashes": crashes, "vehicles": vehicles, "persons": persons}, only_columns=only_columns
-    )
+    wanted = None if only_columns is None else [*only_columns, *if_kept]
+    cleaning = plan_cleaning(tables, only_columns=wanted)
+    cleaning.rollup = cleaning.rollup.checkpoint(eager=True)
     if only_columns is not None:
         kept = {c for _, c in cleaning.kept()}
         dropped = [c for c in only_columns if c not in kept]

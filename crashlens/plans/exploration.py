@@ -1,15 +1,18 @@
 """Tables that describe a PCA of the text features.
 
 The decomposition (``operators.decomposition.pca``) is model-sized: one
-vocabulary-by-vocabulary matrix.  These helpers lay it out as long tables.
+vocabulary-by-vocabulary matrix.  These helpers lay it out as long tables; the
+covariances of the terms are computed by Spark.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crashlens.operators.decomposition import PCAResult
+from crashlens.operators.decomposition import PCAResult, covariance_cells
+from crashlens.schema import KEY
 
 VARIANCE_TARGET = 0.9
 
@@ -30,15 +33,12 @@ def explained_variance_table(spark, result: PCAResult, target: float = VARIANCE_
     )
 
 
-def feature_covariance_table(spark, result: PCAResult, terms: list[str]) -> DataFrame:
+def feature_covariance_table(cells: DataFrame, vocab: DataFrame, n_terms: int, n_docs: int) -> DataFrame:
     """(row_term, col_term, covariance) for every pair with row index > column index."""
-    cov = result.covariance
-    rows = [
-        (terms[i], terms[j], None if np.isnan(cov[i, j]) else float(cov[i, j]))
-        for i in range(len(terms))
-        for j in range(i)
-    ]
-    return spark.createDataFrame(rows, "row_term string, col_term string, covariance double")
+    pairs = covariance_cells(cells, KEY, "term_index", "term_count", n_terms, n_docs)
+    rows = vocab.select(F.col("term_index").alias("i"), F.col("term").alias("row_term"))
+    cols = vocab.select(F.col("term_index").alias("j"), F.col("term").alias("col_term"))
+    return pairs.join(rows, "i").join(cols, "j").select("row_term", "col_term", "covariance")
 
 
 def loadings_table(spark, result: PCAResult, terms: list[str]) -> DataFrame:

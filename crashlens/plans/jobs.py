@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import audit, decomposition, features, sampling
 from crashlens.operators import models as ml
-from crashlens.plans import exploration, models
+from crashlens.plans import consistency, exploration, models, patterns
 from crashlens.sources import csv
 from crashlens.operators.dedup import first_per_key, latest_per_key
 from crashlens.operators.profile import fill_nulls_by_type
 from crashlens.plans import reports
-from crashlens.plans.cleaning import cleaned_collisions, null_count_table, plan_cleaning
+from crashlens.plans.cleaning import cleaned_collisions, joined_columns, null_count_table, plan_cleaning
 from crashlens.functions.dates import hour_of_day, parse_crash_date, weekday_name, weekday_order, year_of
 from crashlens.functions.labels import recode_label
 from crashlens.functions.text import group_label
@@ -45,8 +46,7 @@ def _job_dir(spark: SparkSession, name: str, source: str, out_dir: str | None) -
 
 def cleaned(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """The cleaned table, restricted to ``columns`` when given."""
-    t = raw(spark, data_dir)
-    return cleaned_collisions(t["crashes"], t["vehicles"], t["persons"], only_columns=columns)
+    return cleaned_collisions(raw(spark, data_dir), only_columns=columns)
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -149,6 +149,18 @@ def raw_crash_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     return checked.select("collision_id", "ingested_at", "valid", "reason")
 
 
+def casualty_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes whose reported casualties disagree with their person records."""
+    return consistency.casualty_reconciliation(
+        read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "persons")
+    )
+
+
+def crash_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later version of a crash changed, value by value."""
+    return consistency.crash_change_log(read_table(spark, data_dir, "crashes"))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -213,6 +225,11 @@ def fatality_rate_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFra
     return reports.fatality_rate_by(cleaned(spark, data_dir, ["vehicle_type", OUTCOME]), "vehicle_type")
 
 
+def fatal_crash_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent combinations of categories and how much more often they end in a death."""
+    return patterns.fatal_crash_patterns(onehot_model_input(spark, data_dir))
+
+
 def approx_distinct_zip_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_zip_by_borough(cleaned(spark, data_dir, ["zip_code", "borough"]))
 
@@ -229,7 +246,7 @@ def _all_report_columns():
 
 
 def report_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _materialized(cleaned(spark, data_dir, _all_report_columns()))
+    c = cleaned(spark, data_dir, _all_report_columns())
     return reports.report_peaks(c)
 
 
@@ -237,7 +254,7 @@ def collision_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
     """Run the seven menu reports once over the cleaned table, write each
     as its own table and return them together as (report, group_key, crash_count)."""
     out_dir = _job_dir(spark, "collision_report_suite", data_dir, out_dir)
-    c = _materialized(cleaned(spark, data_dir, _all_report_columns()))
+    c = cleaned(spark, data_dir, _all_report_columns())
     out = None
     for name in reports.REPORT_COLUMNS:
         path = f"{out_dir}/{name}"
@@ -266,12 +283,19 @@ def injury_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model inputs and features
 
 
-def _cleaned_once(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return _materialized(cleaned(spark, data_dir, columns))
+def _text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table with the outcome and the columns of row documents only.
+
+    Written once: printing a value names it many times, so the steps that
+    clean it must not become part of that expression.
+    """
+    tables = raw(spark, data_dir)
+    wanted = models.text_columns([c for _, c in joined_columns(tables)])
+    return _materialized(cleaned_collisions(tables, only_columns=[OUTCOME], if_kept=wanted))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.text_model_input(_cleaned_once(spark, data_dir))
+    return models.text_model_input(_text_table(spark, data_dir))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +315,7 @@ def tokenize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.vocabulary(tokenize_rows(spark, data_dir), "collision_id")
+    return features.vocabulary(features.tokenize_rows(_documents(spark, data_dir), "collision_id"))
 
 
 def _term_cells(spark: SparkSession, data_dir: str):
@@ -302,8 +326,8 @@ def _term_cells(spark: SparkSession, data_dir: str):
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = tokenize_rows(spark, data_dir)
-    return features.term_counts(tokens, features.vocabulary(tokens, "collision_id"), "collision_id")
+    tokens = features.tokenize_rows(_documents(spark, data_dir), "collision_id")
+    return features.term_counts(tokens, features.vocabulary(tokens), "collision_id")
 
 
 def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +367,7 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _onehot_cells(spark: SparkSession, data_dir: str):
-    rows = _materialized(onehot_model_input(spark, data_dir))
+    rows = onehot_model_input(spark, data_dir)
     levels = _materialized(features.one_hot_levels(rows, ONEHOT_PREDICTORS))
     cells = _materialized(features.one_hot_matrix(rows, "collision_id", ONEHOT_PREDICTORS, levels))
     return rows, levels, cells
@@ -384,8 +408,7 @@ def svd_row_scores(spark: SparkSession, data_dir: str, k: int = models.TEXT_COMP
     return decomposition.project(cells, "collision_id", "term_index", "term_count", svd.basis, rows=docs)
 
 
-def _text_pca(spark: SparkSession, data_dir: str):
-    docs, fitted, cells = _term_cells(spark, data_dir)
+def _text_pca(docs: DataFrame, fitted: models.TextFeatures, cells: DataFrame):
     n_docs = docs.count()
     result = decomposition.pca(cells, "collision_id", "term_index", "term_count", fitted.n_terms, n_docs)
     terms = [r["term"] for r in fitted.vocab.orderBy("term_index").select("term").collect()]
@@ -393,22 +416,22 @@ def _text_pca(spark: SparkSession, data_dir: str):
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = _text_pca(spark, data_dir)
+    result, _ = _text_pca(*_term_cells(spark, data_dir))
     return exploration.explained_variance_table(spark, result)
 
 
 def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, terms = _text_pca(spark, data_dir)
-    return exploration.feature_covariance_table(spark, result, terms)
+    docs, fitted, cells = _term_cells(spark, data_dir)
+    return exploration.feature_covariance_table(cells, fitted.vocab, fitted.n_terms, docs.count())
 
 
 def score_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = _text_pca(spark, data_dir)
+    result, _ = _text_pca(*_term_cells(spark, data_dir))
     return exploration.score_covariance_table(spark, result)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, terms = _text_pca(spark, data_dir)
+    result, terms = _text_pca(*_term_cells(spark, data_dir))
     return exploration.loadings_table(spark, result, terms)
 
 
@@ -417,8 +440,10 @@ def pca_exploration(spark: SparkSession, data_dir: str, out_dir: str | None = No
     features; writes all four tables and returns the explained variance."""
     out_dir = _job_dir(spark, "pca_exploration", data_dir, out_dir)
     injury_class_counts(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
-    result, terms = _text_pca(spark, data_dir)
-    exploration.feature_covariance_table(spark, result, terms).write.mode("overwrite").parquet(f"{out_dir}/feature_covariance")
+    docs, fitted, cells = _term_cells(spark, data_dir)
+    result, terms = _text_pca(docs, fitted, cells)
+    covariance = exploration.feature_covariance_table(cells, fitted.vocab, fitted.n_terms, docs.count())
+    covariance.write.mode("overwrite").parquet(f"{out_dir}/feature_covariance")
     exploration.loadings_table(spark, result, terms).write.mode("overwrite").parquet(f"{out_dir}/loadings")
     exploration.score_covariance_table(spark, result).write.mode("overwrite").parquet(f"{out_dir}/score_covariance")
     variance = exploration.explained_variance_table(spark, result)
@@ -430,31 +455,41 @@ def pca_exploration(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _onehot_full_fit(spark: SparkSession, data_dir: str):
-    rows, levels, cells = _onehot_cells(spark, data_dir)
-    n_levels = levels.count()
-    x = features.dense_features(cells, "collision_id", "feature_index", "value", n_levels, rows=rows)
-    x = _materialized(rows.select("collision_id", "label").join(x, "collision_id"))
-    return rows, levels, x, ml.fit_logistic(x)
+    """Fit on groups of equal rows, each weighted by its number of rows."""
+    rows = onehot_model_input(spark, data_dir)
+    levels = _materialized(features.one_hot_levels(rows, ONEHOT_PREDICTORS))
+    groups = _materialized(
+        rows.groupBy(*ONEHOT_PREDICTORS, "label").agg(F.min("collision_id").alias("group_id"), F.count(F.lit(1)).alias("n"))
+    )
+    cells = features.one_hot_matrix(groups, "group_id", ONEHOT_PREDICTORS, levels)
+    vectors = decomposition.sparse_rows(cells, "group_id", "feature_index", "value", levels.count())
+    x = groups.join(MLUtils.convertVectorColumnsToML(vectors, "features"), "group_id").select("label", "n", "features")
+    x = x.persist()
+    coefficients = ml.coefficients(ml.fit_logistic(x, weight="n"))
+    x.unpersist()
+    return rows, levels, coefficients
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, levels, x, model = _onehot_full_fit(spark, data_dir)
-    coef, intercept = ml.coefficients(model)
+    _, levels, (coef, intercept) = _onehot_full_fit(spark, data_dir)
     names = [r["feature_name"] for r in levels.orderBy("feature_index").select("feature_name").collect()]
     data = [(n, float(c)) for n, c in zip(names, coef)] + [("(intercept)", intercept)]
     return spark.createDataFrame(data, "feature string, coefficient double")
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, levels, x, model = _onehot_full_fit(spark, data_dir)
-    return ml.predict(model, x)
+    rows, levels, (coef, intercept) = _onehot_full_fit(spark, data_dir)
+    cells = features.one_hot_matrix(rows, "collision_id", ONEHOT_PREDICTORS, levels)
+    return ml.score_cells(
+        rows.select("collision_id"), cells, "collision_id", "feature_index", "value", coef, intercept
+    )
 
 
 def fatality_text_model_stratified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classification report of the rebalanced text model on a stratified
     hold-out; the confusion matrix and accuracy are written beside it."""
     out_dir = _job_dir(spark, "fatality_text_model_stratified", data_dir, out_dir)
-    ev = models.text_model(_cleaned_once(spark, data_dir), stratified=True)
+    ev = models.text_model(_text_table(spark, data_dir), stratified=True)
     ev.confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
     return ev.report
@@ -464,7 +499,7 @@ def fatality_text_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """The text model trained from the cleaned CSV export, random 80/20 split."""
     out_dir = _job_dir(spark, "fatality_text_model", data_dir, out_dir)
     exported = collisions_csv_export(spark, data_dir, f"{out_dir}/export")
-    ev = models.text_model(exported, stratified=False)
+    ev = models.text_model(_materialized(exported), stratified=False)
     ev.confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
     return ev.report
@@ -474,7 +509,7 @@ def fatality_onehot_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Confusion cells of the one-hot model on a 30% hold-out; accuracy is
     written beside them."""
     out_dir = _job_dir(spark, "fatality_onehot_model", data_dir, out_dir)
-    ev = models.onehot_model(_cleaned_once(spark, data_dir, [*ONEHOT_PREDICTORS, OUTCOME]))
+    ev = models.onehot_model(cleaned(spark, data_dir, [*ONEHOT_PREDICTORS, OUTCOME]))
     ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
     ev.report.write.mode("overwrite").parquet(f"{out_dir}/classification_report")
     return ev.confusion
@@ -482,7 +517,7 @@ def fatality_onehot_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def fatality_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every labelled cleaned crash with the rebalanced text model."""
-    c = _cleaned_once(spark, data_dir)
+    c = _text_table(spark, data_dir)
     ev = models.text_model(c, stratified=True)
     labelled = models.text_model_input(c)
     text = build_row_text(labelled, models.text_columns(labelled.columns))
@@ -531,11 +566,3 @@ def streaming_crash_counts_by_day(spark: SparkSession, data_dir: str, out_dir: s
     handler = LatestVersionUpsert(f"{base}/latest", f"{base}/state", day_of=_crash_day)
     run_upsert_stream(spark, source, CRASHES, handler, f"{base}/checkpoint")
     return handler.read_day_counts(spark)
-
-
-def rule_predictions(labelled: DataFrame) -> DataFrame:
-    """(collision_id, label, prediction) of a fixed rule: predict a death when
-    the first contributing factor is 'Unsafe Speed' or the driver is
-    'Unlicensed'.  A baseline for the learned models."""
-    hit = (F.col("contributing_factor_vehicle_1") == "Unsafe Speed") | (F.col("driver_license_status") == "Unlicensed")
-    return labelled.select("collision_id", "label", F.when(hit, 1).otherwise(0).alias("prediction"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,10 @@ def row_documents(labelled: DataFrame) -> DataFrame:
 
 
 def downsample_majority(labelled: DataFrame, n: int = NEGATIVE_SAMPLE, seed: int = SEED) -> DataFrame:
-    """Every label-1 row plus exactly min(n, available) label-0 rows."""
+    """Every label-1 row plus exactly min(n, available) label-0 rows.
+
+    ``labelled`` is read several times.
+    """
     negatives = sampling.sample_exact(labelled.where("label = 0"), n, seed, [KEY], salt="negatives")
     return labelled.where("label = 1").unionByName(negatives)
 
@@ -70,7 +74,7 @@ class TextFeatures:
 
 def fit_text_features(docs: DataFrame) -> TextFeatures:
     tokens = features.tokenize_rows(docs, KEY)
-    vocab = features.vocabulary(tokens, KEY).checkpoint(eager=True)
+    vocab = features.vocabulary(tokens).checkpoint(eager=True)
     return TextFeatures(vocab, vocab.count())
 
 
@@ -83,33 +87,36 @@ def text_cells(docs: DataFrame, fitted: TextFeatures) -> DataFrame:
 
 @dataclass
 class FittedClassifier:
-    """Everything needed to score new rows: feature dictionary, basis, model."""
+    """Everything needed to score new rows: feature dictionary and weights.
+
+    A row's components are sums over its features, and so is the regression
+    on them: basis and coefficients multiply to one weight per feature.
+    """
 
-    kind: str
     dictionary: DataFrame
-    n_features: int
-    svd: decomposition.TruncatedSVD
-    model: object
+    weights: np.ndarray
+    intercept: float
 
 
-def _with_components(fc: FittedClassifier, cells: DataFrame, rows: DataFrame, index: str, value: str) -> DataFrame:
+def _fit_on_components(
+    dictionary: DataFrame, cells: DataFrame, rows: DataFrame, index: str, value: str, size: int, k: int, max_iter: int
+) -> FittedClassifier:
+    """Reduce the rows' cells to ``k`` components and fit the regression on them."""
+    basis = decomposition.truncated_svd(cells, KEY, index, value, size, k).basis
     # Scores are numbered 1..k; vectors are indexed 0..k-1.
-    scores = decomposition.project(cells, KEY, index, value, fc.svd.basis, rows=rows).withColumn(
-        "slot", F.col("component") - 1
-    )
-    k = fc.svd.basis.shape[1]
-    vec = features.dense_features(scores, KEY, "slot", "score", k, rows=rows)
-    return rows.join(vec, KEY)
+    scores = decomposition.project(cells, KEY, index, value, basis, rows=rows).withColumn("slot", F.col("component") - 1)
+    vectors = features.dense_features(scores, KEY, "slot", "score", basis.shape[1], rows=rows)
+    train = rows.join(vectors, KEY).persist()
+    coefficients, intercept = models.coefficients(models.fit_logistic(train, max_iter=max_iter))
+    train.unpersist()
+    return FittedClassifier(dictionary, basis @ np.array(coefficients), intercept)
 
 
 def fit_text_classifier(train_docs: DataFrame, k: int = TEXT_COMPONENTS, max_iter: int = 1000) -> FittedClassifier:
     fitted = fit_text_features(train_docs)
     cells = text_cells(train_docs, fitted).persist()
-    svd = decomposition.truncated_svd(cells, KEY, "term_index", "term_count", fitted.n_terms, k)
-    fc = FittedClassifier("text", fitted.vocab, fitted.n_terms, svd, None)
-    train = _with_components(fc, cells, train_docs.select(KEY, "label"), "term_index", "term_count").persist()
-    fc.model = models.fit_logistic(train, max_iter=max_iter)
-    train.unpersist()
+    rows = train_docs.select(KEY, "label")
+    fc = _fit_on_components(fitted.vocab, cells, rows, "term_index", "term_count", fitted.n_terms, k, max_iter)
     cells.unpersist()
     return fc
 
@@ -117,27 +124,22 @@ def fit_text_classifier(train_docs: DataFrame, k: int = TEXT_COMPONENTS, max_ite
 def score_text(fc: FittedClassifier, docs: DataFrame) -> DataFrame:
     """(collision_id, label, probability, prediction) for documents."""
     cells = features.term_counts(features.tokenize_rows(docs, KEY), fc.dictionary, KEY)
-    x = _with_components(fc, cells, docs.select(KEY, "label"), "term_index", "term_count")
-    return models.predict(fc.model, x, keep=(KEY, "label"))
+    return models.score_cells(docs.select(KEY, "label"), cells, KEY, "term_index", "term_count", fc.weights, fc.intercept)
 
 
 def fit_onehot_classifier(train: DataFrame, k: int = ONEHOT_COMPONENTS, max_iter: int = 1000) -> FittedClassifier:
     levels = features.one_hot_levels(train, ONEHOT_PREDICTORS).checkpoint(eager=True)
     n_levels = levels.count()
     cells = features.one_hot_matrix(train, KEY, ONEHOT_PREDICTORS, levels).persist()
-    svd = decomposition.truncated_svd(cells, KEY, "feature_index", "value", n_levels, k)
-    fc = FittedClassifier("onehot", levels, n_levels, svd, None)
-    x = _with_components(fc, cells, train.select(KEY, "label"), "feature_index", "value").persist()
-    fc.model = models.fit_logistic(x, max_iter=max_iter)
-    x.unpersist()
+    rows = train.select(KEY, "label")
+    fc = _fit_on_components(levels, cells, rows, "feature_index", "value", n_levels, k, max_iter)
     cells.unpersist()
     return fc
 
 
 def score_onehot(fc: FittedClassifier, rows: DataFrame) -> DataFrame:
     cells = features.one_hot_matrix(rows, KEY, ONEHOT_PREDICTORS, fc.dictionary)
-    x = _with_components(fc, cells, rows.select(KEY, "label"), "feature_index", "value")
-    return models.predict(fc.model, x, keep=(KEY, "label"))
+    return models.score_cells(rows.select(KEY, "label"), cells, KEY, "feature_index", "value", fc.weights, fc.intercept)
 
 
 @dataclass

@@ -259,7 +259,44 @@ JOIN persons p ON c.collision_id = p.collision_id
 """
 
 # name -> statement, for the queries stated here.
+CASUALTY_RECONCILIATION = """
+WITH c AS (
+  SELECT * FROM crashes QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY ingested_at DESC) = 1
+), p AS (
+  SELECT DISTINCT unique_id, collision_id, person_injury, person_type FROM persons
+), reported AS (
+  SELECT collision_id, m.measure, m.reported_count, m.injury, m.person_type
+  FROM c, LATERAL (VALUES
+    ('persons_injured', number_of_persons_injured, 'Injured', NULL),
+    ('persons_killed', number_of_persons_killed, 'Killed', NULL),
+    ('pedestrians_injured', number_of_pedestrians_injured, 'Injured', 'Pedestrian'),
+    ('pedestrians_killed', number_of_pedestrians_killed, 'Killed', 'Pedestrian')
+  ) AS m(measure, reported_count, injury, person_type)
+)
+SELECT r.collision_id, r.measure, r.reported_count, count(p.unique_id) AS recorded_count
+FROM reported r LEFT JOIN p ON p.collision_id = r.collision_id AND p.person_injury = r.injury
+  AND (r.person_type IS NULL OR p.person_type = r.person_type)
+GROUP BY ALL HAVING r.reported_count <> count(p.unique_id)
+"""
+
+_PREDICTORS = "contributing_factor_vehicle_1, contributing_factor_vehicle_2, vehicle_type_code_1, vehicle_type_code_2, driver_sex"
+
+FATAL_CRASH_PATTERNS = CLEANED_CTE + f"""
+, total AS (SELECT count(*) AS n, count(*) FILTER (WHERE person_injury = 'Killed') AS k FROM parsed)
+, pattern AS (
+  SELECT {_PREDICTORS}, 5 - bit_count(grouping({_PREDICTORS})::INTEGER) AS predictor_count,
+         count(*) AS crash_count, count(*) FILTER (WHERE person_injury = 'Killed') AS killed_count
+  FROM parsed GROUP BY CUBE ({_PREDICTORS})
+)
+SELECT {_PREDICTORS}, predictor_count, crash_count, killed_count, killed_count::DOUBLE / crash_count AS killed_share,
+       (killed_count::DOUBLE / crash_count) / (nullif(k, 0)::DOUBLE / n) AS lift
+FROM pattern, total WHERE predictor_count > 0 AND 100 * crash_count >= n
+"""
+
+
 STATEMENTS = {
+    "casualty_reconciliation": CASUALTY_RECONCILIATION,
+    "fatal_crash_patterns": FATAL_CRASH_PATTERNS,
     "crashes_by_hour": CRASHES_BY_HOUR,
     "crashes_by_weekday": CRASHES_BY_WEEKDAY,
     "crashes_by_year": CRASHES_BY_YEAR,

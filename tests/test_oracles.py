@@ -8,6 +8,8 @@ from crashlens.plans.sql_statements import STATEMENTS
 from helpers import duck, multiset
 
 JOBS = {
+    "casualty_reconciliation": jobs.casualty_reconciliation,
+    "fatal_crash_patterns": jobs.fatal_crash_patterns,
     "crashes_by_hour": jobs.crashes_by_hour,
     "crashes_by_weekday": jobs.crashes_by_weekday,
     "crashes_by_year": jobs.crashes_by_year,
