@@ -152,8 +152,8 @@ class Cleaning:
         return spark.createDataFrame(self.shape_rows(), "stage string, row_count long, column_count int")
 
 
-def _table_rollup(df: DataFrame, table: str, cols: Sequence[str], key: str) -> DataFrame:
-    """One row per key: row count, sentinel counts of ``cols`` and the kept row."""
+def table_rollup(df: DataFrame, table: str, cols: Sequence[str], key: str = KEY) -> DataFrame:
+    """One row per key: row count, sentinel counts of ``cols``, the kept row and its rank."""
     order_col, latest = _TABLE_ORDER_BY.get(table, _DEFAULT_ORDER_BY)
     schema = {f.name: f.dataType for f in df.schema.fields}
     row_cols = [c for c in cols if c != key]
@@ -163,9 +163,33 @@ def _table_rollup(df: DataFrame, table: str, cols: Sequence[str], key: str) -> D
         aggs.append(F.sum(sentinel_flag(F.col(c), schema[c])).cast("long").alias(f"s__{table}__{c}"))
     if row_cols:
         aggs.append(pick(F.struct(*[F.col(c) for c in row_cols]), F.col(order_col)).alias(f"r__{table}"))
+    aggs.append((F.max if latest else F.min)(order_col).alias(f"o__{table}"))
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
+def merge_rollups(rollups: DataFrame, table: str, key: str = KEY) -> DataFrame:
+    """One row per key from the rollups of several parts of a table: what
+    ``table_rollup`` gives for all parts together."""
+    rank = f"o__{table}"
+    latest = _TABLE_ORDER_BY.get(table, _DEFAULT_ORDER_BY)[1]
+    merged = {f"r__{table}": F.max_by if latest else F.min_by, rank: F.max if latest else F.min}
+    aggs = []
+    for c in rollups.columns:
+        if c == f"r__{table}":
+            aggs.append(merged[c](c, rank).alias(c))
+        elif c != key:
+            aggs.append(merged.get(c, F.sum)(c).alias(c))
+    return rollups.groupBy(key).agg(*aggs)
+
+
+def join_rollups(rollups: Sequence[DataFrame], key: str = KEY) -> DataFrame:
+    """One row per crash that every table knows."""
+    joined = rollups[0]
+    for r in rollups[1:]:
+        joined = joined.join(r, key, "inner")
+    return joined.drop(*[c for c in joined.columns if c.startswith("o__")])
+
+
 def plan_cleaning(
     tables: Mapping[str, DataFrame],
     key: str = KEY,
@@ -191,11 +215,8 @@ def plan_cleaning(
         order_col, _ = _TABLE_ORDER_BY.get(t, _DEFAULT_ORDER_BY)
         needed = set(per_table[t]) | {key, order_col}
         slim = df.select(*[c for c in df.columns if c in needed])
-        rollups.append(_table_rollup(slim, t, per_table[t], key))
-    rollup = rollups[0]
-    for r in rollups[1:]:
-        rollup = rollup.join(r, key, "inner")
-    return Cleaning(tables=tables, columns=columns, rollup=rollup, key=key)
+        rollups.append(table_rollup(slim, t, per_table[t], key))
+    return Cleaning(tables=tables, columns=columns, rollup=join_rollups(rollups, key), key=key)
 
 
 def cleaned_collisions(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import audit, decomposition, features, sampling
 from crashlens.operators import models as ml
-from crashlens.plans import consistency, exploration, models, patterns
+from crashlens.plans import consistency, exploration, models, patterns, places
 from crashlens.sources import csv
 from crashlens.operators.dedup import first_per_key, latest_per_key
 from crashlens.operators.profile import fill_nulls_by_type
@@ -26,10 +26,9 @@ from crashlens.functions.dates import hour_of_day, parse_crash_date, weekday_nam
 from crashlens.functions.labels import recode_label
 from crashlens.functions.text import group_label
 from crashlens.functions.text import row_text as build_row_text
-from crashlens.schema import ONEHOT_PREDICTORS, OUTCOME
-from crashlens.schema import CRASHES
+from crashlens.schema import ONEHOT_PREDICTORS, OUTCOME, PUBLISHED_HEADINGS, RAW_SCHEMAS
 from crashlens.sources.tables import read_raw_tables, read_table, table_path, work_dir
-from crashlens.streaming.upsert import LatestVersionUpsert, run_upsert_stream
+from crashlens.streaming import feed
 
 
 # ---------------------------------------------------------------- helpers
@@ -161,6 +160,11 @@ def crash_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.crash_change_log(read_table(spark, data_dir, "crashes"))
 
 
+def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where crashes cluster more than chance would explain."""
+    return places.crash_hotspots(read_table(spark, data_dir, "crashes"))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -537,11 +541,22 @@ def collisions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     return csv.read_csv(spark, out_dir, table.schema)
 
 
-# ---------------------------------------------------------------- streaming
+def clean_published_exports(spark: SparkSession, csv_root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the three exports as the city publishes them (``<csv_root>/crashes``,
+    ``vehicles`` and ``persons``, comma-separated under their published headings).
 
+    Writes the loaded tables, the rows that could not be read with the reason,
+    and the cleaned table as comma-separated text under the published headings.
+    """
+    out_dir = _job_dir(spark, "clean_published_exports", csv_root, out_dir)
+    tables = csv.ingest_raw_csv(spark, csv_root, f"{out_dir}/tables", RAW_SCHEMAS, PUBLISHED_HEADINGS)
+    headings = {column: PUBLISHED_HEADINGS[table][column] for table, column in joined_columns(tables)}
+    table = cleaned_collisions(tables)
+    csv.write_csv(table.withColumnsRenamed(headings), f"{out_dir}/cleaned")
+    return table
 
-def _crash_day():
-    return parse_crash_date("crash_date")
+
+# ---------------------------------------------------------------- streaming
 
 
 def streaming_latest_crash_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -551,18 +566,21 @@ def streaming_latest_crash_versions(spark: SparkSession, data_dir: str, out_dir:
     from the streaming checkpoint and merges only new files.
     """
     source = table_path(data_dir, "crashes")
-    base = _job_dir(spark, "streaming_latest_crash_versions", source, out_dir)
-    handler = LatestVersionUpsert(f"{base}/latest", f"{base}/state")
-    run_upsert_stream(spark, source, CRASHES, handler, f"{base}/checkpoint")
-    latest = handler.read_target(spark)
-    return spark.createDataFrame([], CRASHES) if latest is None else latest.select(*CRASHES.fieldNames())
+    return feed.latest_crash_versions(spark, source, _job_dir(spark, "streaming_latest_crash_versions", source, out_dir))
 
 
 def streaming_crash_counts_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep (crash_day, crash_count) current as crash versions stream in:
     each crash counts once, under the date of its latest version."""
     source = table_path(data_dir, "crashes")
-    base = _job_dir(spark, "streaming_crash_counts_by_day", source, out_dir)
-    handler = LatestVersionUpsert(f"{base}/latest", f"{base}/state", day_of=_crash_day)
-    run_upsert_stream(spark, source, CRASHES, handler, f"{base}/checkpoint")
-    return handler.read_day_counts(spark)
+    return feed.crash_counts_by_day(spark, source, _job_dir(spark, "streaming_crash_counts_by_day", source, out_dir))
+
+
+def clean_collisions_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned table of all records delivered so far; a later call reads
+    only the files that arrived since."""
+    sources = {name: table_path(data_dir, name) for name in RAW_SCHEMAS}
+    folder = _job_dir(spark, "clean_collisions_incremental", data_dir, out_dir)
+    cleaning = feed.current_cleaning(spark, sources, RAW_SCHEMAS, folder)
+    cleaning.rollup = _materialized(cleaning.rollup)
+    return cleaning.cleaned()

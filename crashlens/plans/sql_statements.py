@@ -293,8 +293,30 @@ SELECT {_PREDICTORS}, predictor_count, crash_count, killed_count, killed_count::
 FROM pattern, total WHERE predictor_count > 0 AND 100 * crash_count >= n
 """
 
+CRASH_HOTSPOTS = """
+WITH latest AS (
+  SELECT latitude, longitude FROM crashes
+  QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY ingested_at DESC) = 1
+), cell AS (
+  SELECT floor(100 * latitude)::BIGINT AS lat_cell, floor(100 * longitude)::BIGINT AS lon_cell, count(*) AS x
+  FROM latest
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+  GROUP BY ALL
+), total AS (
+  SELECT count(*) AS n, avg(x) AS a, stddev_pop(x) AS s FROM cell
+), block AS (
+  SELECT c.lat_cell, c.lon_cell, any_value(c.x) AS x, sum(o.x)::BIGINT AS b, count(*) AS m
+  FROM cell c JOIN cell o ON abs(c.lat_cell - o.lat_cell) <= 1 AND abs(c.lon_cell - o.lon_cell) <= 1
+  GROUP BY ALL
+)
+SELECT lat_cell, lon_cell, x AS crash_count, b AS block_count,
+       CASE WHEN m < n AND s > 0 THEN (b - a * m) / (s * sqrt((n * m - m * m)::DOUBLE / (n - 1))) END AS z_score
+FROM block, total
+"""
+
 
 STATEMENTS = {
+    "crash_hotspots": CRASH_HOTSPOTS,
     "casualty_reconciliation": CASUALTY_RECONCILIATION,
     "fatal_crash_patterns": FATAL_CRASH_PATTERNS,
     "crashes_by_hour": CRASHES_BY_HOUR,

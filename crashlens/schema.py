@@ -102,6 +102,17 @@ PERSONS = _struct(
 RAW_SCHEMAS = {"crashes": CRASHES, "vehicles": VEHICLES, "persons": PERSONS}
 TABLES = ("crashes", "vehicles", "persons")
 
+
+def _heading(table: str, column: str) -> str:
+    upper = column.upper()
+    return upper.replace("_", " ") if table == "crashes" and column != KEY else upper
+
+
+# Column headings of the published exports: upper case, in crashes with spaces.
+PUBLISHED_HEADINGS = {
+    table: {name: _heading(table, name) for name in schema.fieldNames()} for table, schema in RAW_SCHEMAS.items()
+}
+
 # Order of the rows kept per crash when cleaning: latest crash version, then
 # the vehicle and the person with the lowest record id.
 CRASH_VERSION_COLUMN = "ingested_at"

@@ -8,8 +8,9 @@ postal codes and times are never inferred as numbers or timestamps.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,43 +53,79 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, schema: T.StructType, missing: Sequence[str] = MISSING_TOKENS
+# Says which fields of a row could not be read; null for a clean row.
+UNREADABLE = "unreadable"
+
+
+def _text_fields(spark: SparkSession, path: str, schema: T.StructType, headings: Mapping[str, str] | None) -> DataFrame:
+    """The columns of ``schema`` as text; a file with other headings is rejected."""
+    reader = (
+        spark.read.options(**_COMMON).option("multiLine", "true").option("enforceSchema", "false").option("mode", "FAILFAST")
+    )
+    if headings is None:
+        return reader.schema(T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])).csv(path)
+    text = reader.csv(path)
+    wanted = {headings[f.name]: f.name for f in schema.fields}
+    unknown, absent = sorted(set(text.columns) - set(wanted)), sorted(set(wanted) - set(text.columns))
+    if unknown or absent:
+        raise ValueError(f"{path}: unknown headings {unknown}, missing headings {absent}")
+    return text.select(*[F.col(f"`{heading}`").alias(name) for heading, name in wanted.items()])
+
+
+def read_checked_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    missing: Sequence[str] = MISSING_TOKENS,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a raw export with fixed column names and types.
+    """Read a raw export with fixed column names and types, and say in the
+    column ``unreadable`` which numbers and timestamps could not be read.
 
-    Every field is first read as text; a file whose header names differ from
-    ``schema`` is rejected.  Text exactly equal to a ``missing`` token becomes
-    null (a single space does not); the rest is cast to the schema's type.
+    A file must have the names of ``schema`` in their order or, when
+    ``headings`` maps those names to the file's own, exactly these headings in
+    any order.  Text exactly equal to a ``missing`` token becomes null (a single
+    space does not).
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    text = (
-        spark.read.options(**_COMMON)
-        .option("multiLine", "true")
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .schema(as_text)
-        .csv(path)
-    )
-    cols = []
+    columns, problems = [], []
     for f in schema.fields:
-        c = F.when(~F.col(f.name).isin(*missing), F.col(f.name))
+        found = F.when(~F.col(f.name).isin(*missing), F.col(f.name))
+        value = found
         if not isinstance(f.dataType, T.StringType):
-            if isinstance(f.dataType, T.TimestampType):
-                c = F.try_to_timestamp(c)
-            else:
-                c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return text.select(*cols)
-
-
-def ingest_raw_csv(spark: SparkSession, csv_root: str, out_dir: str, schemas) -> dict[str, DataFrame]:
-    """Load ``<csv_root>/<table>`` for each table of ``schemas`` (name ->
-    StructType) with ``read_raw_csv`` and write it as Parquet under
-    ``<out_dir>/<table>``, replacing earlier output.  Returns the written
-    tables."""
+            value = F.try_to_timestamp(found) if isinstance(f.dataType, T.TimestampType) else found.try_cast(f.dataType)
+            problem = F.concat(F.lit(f"{f.name} is not a {f.dataType.simpleString()}: "), found)
+            problems.append(F.when(found.isNotNull() & value.isNull(), problem))
+        columns.append(value.alias(f.name))
+    text = _text_fields(spark, path, schema, headings)
+    reasons = F.concat_ws("; ", *problems) if problems else F.lit("")
+    return text.select(*columns, F.when(reasons != "", reasons).alias(UNREADABLE))
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Like ``read_checked_csv``; a value that could not be read is null."""
+    return read_checked_csv(spark, path, schema, missing).drop(UNREADABLE)
+
+
+def ingest_raw_csv(
+    spark: SparkSession,
+    csv_root: str,
+    out_dir: str,
+    schemas: Mapping[str, T.StructType],
+    headings: Mapping[str, Mapping[str, str]] | None = None,
+) -> dict[str, DataFrame]:
+    """Load ``<csv_root>/<table>`` for each table of ``schemas`` and write it as
+    Parquet under ``<out_dir>/<table>``, replacing earlier output.
+
+    Rows with a number or timestamp that can't be read go to
+    ``<out_dir>/unreadable/<table>`` with the reason.  ``headings`` gives each
+    table's own column headings.  Returns the written tables.
+    """
     out = {}
     for name, schema in schemas.items():
-        read_raw_csv(spark, f"{csv_root}/{name}", schema).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        out[name] = spark.read.parquet(f"{out_dir}/{name}")
+        rows = read_checked_csv(spark, f"{csv_root}/{name}", schema, headings=headings and headings[name])
+        rows = rows.persist(StorageLevel.DISK_ONLY)
+        rows.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        rows.where(F.col(UNREADABLE).isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/unreadable/{name}")
+        rows.unpersist()
+        out[name] = spark.read.schema(schema).parquet(f"{out_dir}/{name}")
     return out

@@ -1,0 +1,75 @@
+"""A keyed table that grows by small deltas.
+
+Each micro-batch of a stream is reduced to one row per key and written as a
+delta of its own, so a batch costs what it holds, however large the table is.
+Reading merges the base with the deltas that came after it.  Once the deltas
+reach a share of the base's size, both are merged into a new base.
+
+A folder counts once Spark's ``_SUCCESS`` file is in it, and once per batch id:
+a batch that is run again after a failure adds nothing, and what a failed run
+left behind is never read.  Nothing is deleted: folders older than the newest
+base can be removed when no reader uses them any more.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class MergedTable:
+    """``merge`` reduces rows to one per key; merging merged rows with later
+    ones must give what merging all rows at once gives."""
+
+    def __init__(self, folder: str, merge: Callable[[DataFrame], DataFrame], compact_share: float = 0.5):
+        self.folder, self.merge, self.compact_share = folder, merge, compact_share
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch, unless it was added before."""
+        if batch_id not in self._complete(batch.sparkSession, "delta"):
+            self.merge(batch).write.parquet(self._new_folder("delta", batch_id))
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Merge everything up to ``batch_id`` into a new base if the deltas have grown large."""
+        parts = self._parts(spark)
+        sizes = [self._path(spark, p)[0].getContentSummary(self._path(spark, p)[1]).getLength() for p in parts]
+        if len(parts) > 1 and sum(sizes[1:]) >= self.compact_share * sizes[0]:
+            self.merge(spark.read.parquet(*parts)).write.parquet(self._new_folder("base", batch_id))
+
+    def read(self, spark: SparkSession, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
+        """One row per key, or None if there is no data yet.
+
+        ``before`` leaves out that batch and later ones; ``keys`` restricts the
+        work to the keys it lists.
+        """
+        parts = self._parts(spark, before)
+        if not parts:
+            return None
+        rows = spark.read.parquet(*parts)
+        return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+    def _new_folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.folder}/{kind}-{batch_id}-{uuid.uuid4().hex}"
+
+    def _path(self, spark: SparkSession, path: str):
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _complete(self, spark: SparkSession, kind: str) -> dict[int, str]:
+        """Batch id -> folder of the completely written folders of a kind."""
+        fs, root = self._path(spark, self.folder)
+        found = {}
+        for status in fs.listStatus(root) if fs.exists(root) else []:
+            name = status.getPath().getName()
+            if name.startswith(f"{kind}-") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.setdefault(int(name.split("-")[1]), f"{self.folder}/{name}")
+        return found
+
+    def _parts(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        """The newest base, if any, and the deltas after it, in order."""
+        wanted = lambda found: {i: p for i, p in found.items() if before is None or i < before}
+        bases, deltas = wanted(self._complete(spark, "base")), wanted(self._complete(spark, "delta"))
+        newest = max(bases, default=-1)
+        return [bases[i] for i in bases if i == newest] + [deltas[i] for i in sorted(deltas) if i > newest]

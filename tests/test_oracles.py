@@ -8,6 +8,7 @@ from crashlens.plans.sql_statements import STATEMENTS
 from helpers import duck, multiset
 
 JOBS = {
+    "crash_hotspots": jobs.crash_hotspots,
     "casualty_reconciliation": jobs.casualty_reconciliation,
     "fatal_crash_patterns": jobs.fatal_crash_patterns,
     "crashes_by_hour": jobs.crashes_by_hour,

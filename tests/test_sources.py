@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
@@ -53,3 +54,28 @@ def test_document_collection_any_field_order(spark, scratch):
     )
     rows = sorted(tuple(r) for r in read_document_collection(spark, f"{scratch}/docs", schema).collect())
     assert rows == [(1, "x", dt.datetime(2020, 1, 2, 3, 4, 5, 123456), "k1"), (2, None, None, "k2")]
+
+
+# Made-up exports with headings in another order and values that can't be read.
+HEADED = T.StructType([T.StructField("id", T.LongType()), T.StructField("crash_date", T.StringType()), T.StructField("ts", T.TimestampType())])
+HEADINGS = {"t": {"id": "ID", "crash_date": "CRASH DATE", "ts": "TS"}}
+
+
+def write_lines(folder, *lines):
+    Path(folder).mkdir(parents=True)
+    Path(folder, "part.csv").write_text("\n".join(lines) + "\n")
+
+
+def test_published_headings_and_unreadable_rows(spark, scratch):
+    write_lines(f"{scratch}/in/t", "CRASH DATE,TS,ID", "01/02/2020,2020-01-02T03:04:05Z,1", "x,yesterday,one", ",,2")
+    loaded = csv.ingest_raw_csv(spark, f"{scratch}/in", f"{scratch}/out", {"t": HEADED}, HEADINGS)["t"]
+    assert sorted(map(tuple, loaded.collect())) == [(1, "01/02/2020", dt.datetime(2020, 1, 2, 3, 4, 5)), (2, None, None)]
+    (bad,) = spark.read.parquet(f"{scratch}/out/unreadable/t").collect()
+    assert bad["unreadable"] == "id is not a bigint: one; ts is not a timestamp: yesterday"
+
+
+@pytest.mark.parametrize("header", ["CRASH DATE,TS", "CRASH DATE,TS,ID,MORE", "CRASH DATE,TS,id"])
+def test_other_headings_are_rejected(spark, scratch, header):
+    write_lines(f"{scratch}/t", header)
+    with pytest.raises(ValueError, match="headings"):
+        csv.read_checked_csv(spark, f"{scratch}/t", HEADED, headings=HEADINGS["t"])

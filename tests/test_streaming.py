@@ -1,59 +1,99 @@
-"""The streaming upsert, fed in pieces and out of order, equals the batch
-result, including after a stop and a restart."""
+"""Tables kept current from deliveries, in pieces, out of order and with a
+restart, equal the batch results."""
 
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import parse_crash_date
 from crashlens.operators.dedup import latest_per_key
-from crashlens.schema import CRASHES
-from crashlens.sources.tables import read_table
-from crashlens.streaming.upsert import LatestVersionUpsert, run_upsert_stream
+from crashlens.plans.cleaning import cleaned_collisions
+from crashlens.schema import CRASHES, RAW_SCHEMAS
+from crashlens.sources.tables import read_raw_tables, read_table
+from crashlens.streaming import feed
+from crashlens.streaming.merged_table import MergedTable
 from helpers import multiset
 
+# Smaller than any file: one file per batch.
+ONE_FILE = {"max_batch_bytes": 1}
 
-def deliver(df, feed, piece, scratch):
+
+def deliver(df, folder, piece, scratch):
     """Drop one delivery's Parquet files into the feed folder."""
-    staged = f"{scratch}/staged{piece}"
-    df.write.parquet(staged)
-    os.makedirs(feed, exist_ok=True)
+    staged = f"{scratch}/staged-{os.path.basename(folder)}-{piece}"
+    df.coalesce(1).write.parquet(staged)
+    os.makedirs(folder, exist_ok=True)
     for name in os.listdir(staged):
         if name.endswith(".parquet"):
-            shutil.copy(f"{staged}/{name}", f"{feed}/p{piece}-{name}")
+            shutil.copy(f"{staged}/{name}", f"{folder}/p{piece}-{name}")
 
 
-def test_stream_in_pieces_with_restart(spark, odd_dir, scratch):
-    crashes = read_table(spark, odd_dir, "crashes")
-    # Newest deliveries first, so older versions arrive after newer ones.
-    ordered = crashes.withColumn("piece", F.ntile(4).over(Window.orderBy(F.col("ingested_at").desc(), "collision_id")))
-    source = f"{scratch}/feed"
-    handler = LatestVersionUpsert(f"{scratch}/latest", f"{scratch}/state", buckets=8, day_of=lambda: parse_crash_date("crash_date"))
-    for piece in (1, 2):
-        deliver(ordered.where(F.col("piece") == piece).drop("piece"), source, piece, scratch)
-    run_upsert_stream(spark, source, CRASHES, handler, f"{scratch}/checkpoint", max_files_per_trigger=2)
-    for piece in (3, 4):
-        deliver(ordered.where(F.col("piece") == piece).drop("piece"), source, piece, scratch)
-    # A new run resumes from the checkpoint and merges only the new files.
-    run_upsert_stream(spark, source, CRASHES, handler, f"{scratch}/checkpoint", max_files_per_trigger=2)
-
-    batch = latest_per_key(crashes, "collision_id", "ingested_at")
-    got = handler.read_target(spark).select(*CRASHES.fieldNames())
-    assert multiset(got.collect()) == multiset(batch.collect())
+def pieces(df, *order):
+    numbered = df.withColumn("piece", F.ntile(3).over(Window.orderBy(*order)))
+    return [numbered.where(F.col("piece") == i).drop("piece") for i in (1, 2, 3)]
+
+
+@pytest.fixture()
+def newest_first(spark, odd_dir):
+    return pieces(read_table(spark, odd_dir, "crashes"), F.col("ingested_at").desc(), "collision_id")
 
+
+def test_crash_feed_in_pieces_with_restart(spark, odd_dir, newest_first, scratch):
+    source = f"{scratch}/feed"
+    for number, delivered in enumerate([newest_first[:2], newest_first[2:]]):
+        for i, piece in enumerate(delivered):
+            deliver(piece, source, f"{number}{i}", scratch)
+        latest = feed.latest_crash_versions(spark, source, f"{scratch}/latest", **ONE_FILE)
+        days = feed.crash_counts_by_day(spark, source, f"{scratch}/days", **ONE_FILE)
+    batch = latest_per_key(read_table(spark, odd_dir, "crashes"), "collision_id", "ingested_at")
+    assert multiset(latest.select(*CRASHES.fieldNames()).collect()) == multiset(batch.collect())
     want_days = batch.groupBy(parse_crash_date("crash_date").alias("crash_day")).count()
-    assert multiset(handler.read_day_counts(spark).collect()) == multiset(want_days.collect())
-
-
-def test_rerun_of_a_batch_changes_nothing(spark, odd_dir, scratch):
-    crashes = read_table(spark, odd_dir, "crashes")
-    handler = LatestVersionUpsert(f"{scratch}/latest", f"{scratch}/state", buckets=4, day_of=lambda: parse_crash_date("crash_date"))
-    handler(crashes, 0)
-    first = multiset(handler.read_target(spark).collect())
-    counts = multiset(handler.read_day_counts(spark).collect())
-    handler(crashes, 0)
-    handler(crashes, 1)
-    assert multiset(handler.read_target(spark).collect()) == first
-    assert multiset(handler.read_day_counts(spark).collect()) == counts
+    assert multiset(days.collect()) == multiset(want_days.collect())
+
+
+def test_batch_run_again_counts_once(spark, newest_first, scratch):
+    handler = feed.DayCounts(scratch)
+    handler(newest_first[1], 0)
+    handler(newest_first[0], 1)
+    once = multiset(handler.read(spark).collect())
+    handler(newest_first[0], 1)
+    handler(newest_first[0], 2)
+    assert multiset(handler.read(spark).collect()) == once
+
+
+def test_small_batch_leaves_the_base_alone(spark, scratch):
+    table = MergedTable(scratch, lambda rows: latest_per_key(rows, "id", "version"))
+    table.add(spark.range(100_000).select("id", F.lit(1).alias("version")), 0)
+    table.add(spark.range(10).select("id", F.lit(2).alias("version")), 1)
+    table.compact(spark, 1)
+    assert sorted(name.split("-")[0] for name in os.listdir(scratch)) == ["delta", "delta"]
+    table.add(spark.range(90_000).select("id", F.lit(3).alias("version")), 2)
+    table.compact(spark, 2)
+    assert sorted(name.split("-")[0] for name in os.listdir(scratch)) == ["base", "delta", "delta", "delta"]
+    counts = {r["version"]: r["count"] for r in table.read(spark).groupBy("version").count().collect()}
+    assert counts == {1: 10_000, 3: 90_000}
+
+
+def test_empty_feed(spark, scratch):
+    spark.createDataFrame([], CRASHES).write.parquet(f"{scratch}/feed")
+    assert feed.latest_crash_versions(spark, f"{scratch}/feed", f"{scratch}/latest").schema == CRASHES
+    assert feed.crash_counts_by_day(spark, f"{scratch}/feed", f"{scratch}/days").count() == 0
+
+
+def test_incremental_cleaning_equals_batch_cleaning(spark, odd_dir, newest_first, scratch):
+    tables = read_raw_tables(spark, odd_dir)
+    deliveries = {"crashes": newest_first} | {t: pieces(tables[t], F.col("unique_id").desc()) for t in ("vehicles", "persons")}
+    sources = {name: f"{scratch}/{name}" for name in tables}
+    # Persons first, so that records arrive before the crash they belong to.
+    for call in ({"crashes": 1, "vehicles": 1, "persons": 2}, {"crashes": 2, "vehicles": 2, "persons": 1}):
+        for name, count in call.items():
+            for i in range(count):
+                deliver(deliveries[name].pop(), sources[name], f"{count}{i}", scratch)
+        cleaning = feed.current_cleaning(spark, sources, RAW_SCHEMAS, f"{scratch}/state", **ONE_FILE)
+    want = cleaned_collisions(tables)
+    got = cleaning.cleaned()
+    assert got.columns == want.columns
+    assert multiset(got.collect()) == multiset(want.collect())
