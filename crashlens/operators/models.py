@@ -23,6 +23,7 @@ def fit_logistic(
     C: float = 1.0,
     max_iter: int = 1000,
     tol: float = 1e-12,
+    family: str = "binomial",
 ) -> LogisticRegressionModel:
     """Fit on every row of ``df`` (persist it first when it is expensive).
 
@@ -40,7 +41,7 @@ def fit_logistic(
         fitIntercept=True,
         maxIter=max_iter,
         tol=tol,
-        family="binomial",
+        family=family,
         **({"weightCol": weight} if weight else {}),
     )
     return lr.fit(df.withColumn(label, F.col(label).cast("double")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import audit, decomposition, features, sampling
 from crashlens.operators import models as ml
-from crashlens.plans import consistency, exploration, models, patterns, places
+from crashlens.plans import consistency, exploration, model_choice, models, patterns, places
 from crashlens.sources import csv
 from crashlens.operators.dedup import first_per_key, latest_per_key
 from crashlens.operators.profile import fill_nulls_by_type
@@ -529,6 +529,22 @@ def fatality_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_text(ev.classifier, docs).select("collision_id", "probability", "prediction")
 
 
+def injury_severity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Confusion counts of one model for all three injury outcomes; accuracy,
+    and precision and recall per outcome, are written beside them."""
+    out_dir = _job_dir(spark, "injury_severity_model", data_dir, out_dir)
+    docs = _materialized(models.row_documents(_labelled(spark, data_dir), keep=[OUTCOME]))
+    ev = model_choice.injury_severity_model(docs)
+    ev.accuracy.write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    ev.per_outcome.write.mode("overwrite").parquet(f"{out_dir}/per_outcome")
+    return ev.confusion
+
+
+def text_component_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the fatal-outcome text model by number of components."""
+    return model_choice.text_component_choice(_materialized(models.downsample_majority(_documents(spark, data_dir))))
+
+
 # ---------------------------------------------------------------- sources and sinks
 
 

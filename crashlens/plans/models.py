@@ -39,10 +39,10 @@ def text_columns(cleaned_columns: Sequence[str], excluded: Sequence[str] = TEXT_
     return [c for c in cleaned_columns if c not in set(excluded) and c != "label"]
 
 
-def row_documents(labelled: DataFrame) -> DataFrame:
-    """(collision_id, label, text); rows whose text is blank are dropped."""
+def row_documents(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(collision_id, label, ``keep``, text); rows whose text is blank are dropped."""
     cols = text_columns(labelled.columns)
-    docs = labelled.select(KEY, "label", row_text(labelled, cols).alias("text"))
+    docs = labelled.select(KEY, "label", *keep, row_text(labelled, cols).alias("text"))
     return docs.where(has_visible_text("text"))
 
 
