@@ -10,8 +10,8 @@ that rate and the error probability are split over the rules, the latter over
 the strata too (Bonferroni), so the guarantee holds for all of them together;
 inside one rule a lower cut-off only rejects more, so testing the grid from
 the top down needs no further correction.  Of the certified cut-offs the one
-that best separates the labels is used.  Where there are too few labels to
-certify any, the rule rejects nothing.
+that best separates the labels is used.  Where none is certified, or none
+gains more from bad texts than it costs in good ones, the rule rejects nothing.
 
 Everything is built-in DataFrame functions.
 """
@@ -124,8 +124,8 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
 def certified_cutoffs(
     measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.04, error: float = 0.05
 ) -> DataFrame:
-    """One row for each stratum with a certified rule: ``stratum`` and a map
-    ``cutoffs`` from rule to cut-off.
+    """One row for each stratum with a certified rule that separates the labels:
+    ``stratum`` and a map ``cutoffs`` from rule to cut-off.
 
     ``labels`` has (id, good); a label that is null or repeated with different
     values is left out.  Only documents that pass the base rules count.
@@ -154,6 +154,7 @@ def certified_cutoffs(
     certified = steps.where("cutoff > 0 and bad_out > 0 and good > 0").where(
         shown <= error / len(RULES) / F.col("strata")
     )
+    certified = certified.where(gain > 0)
     best = certified.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
     return best.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")

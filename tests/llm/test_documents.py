@@ -106,6 +106,14 @@ def test_quality_measures_and_verdicts(spark):
     assert quality_rules.keep_good_documents(docs, labels.limit(0)).count() == 1400
 
 
+def test_rules_that_do_not_separate_the_labels_reject_nothing(spark):
+    marks = {i: "###" for i in range(4)} | {1200: "#"}  # four good texts have more symbols than the only such bad one
+    rows = [(i, " ".join(f"w{i}x{k}{marks.get(i, '')}" for k in range(30)), "en", "s", None) for i in range(1400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 1200) quality")
+    assert quality_rules.keep_good_documents(docs, labels).count() == 1400
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 10), (3, 400), (30, 5000), (5, 5), (0, 1), (900, 100_000)]
     table = spark.createDataFrame(cases, "k long, n long")
