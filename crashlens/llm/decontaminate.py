@@ -3,11 +3,12 @@
 1. Every benchmark item gives its ``SEED``-word n-grams.  A Bloom filter of them,
    of fixed size, goes to all tasks, which keep the passages of documents around
    its hits; only these few passages move on.
-2. Passages and items are joined on the n-grams themselves.  One shared n-gram is
-   enough if it is rare in the documents; common ones count only in pairs, so a
-   stock phrase starts no alignment but a passage copied everywhere still does.
+2. Distinct passages and items are joined on the n-grams themselves; one shared
+   n-gram makes a candidate, however common it is.
 3. Smith-Waterman alignment of the words scores each candidate: edits, gaps and
-   paraphrased stretches lower the score, the copy around them keeps it up.
+   paraphrased stretches lower the score, the copy around them keeps it up.  A
+   passage that has too few of the item's words to reach the least score, as most
+   that share only a stock phrase, is known without an alignment.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,13 @@ def alignment_score(item: list[str], passage: list[str]) -> float:
     return best / (MATCH * len(a))
 
 
+def can_reach(least_score: float, item: list[str], passage: list[str]) -> bool:
+    """Whether the passage has enough of the item's words for that alignment
+    score: every point of it comes from a shared word."""
+    known = set(passage)
+    return sum(word in known for word in item) / len(item) >= least_score
+
+
 def _bit_places(seed: Column) -> Column:
     low = F.lit((1 << BITS) - 1)
     return F.array(seed.bitwiseAND(low), F.shiftright(seed, BITS).bitwiseAND(low))
@@ -101,7 +110,7 @@ def _passages(docs: DataFrame, bloom: np.ndarray, reach: int) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, rare: int = 50, id_column: str = "doc_id",
+    docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, id_column: str = "doc_id",
     text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text",
 ) -> DataFrame:
     """Pairs of a document and a benchmark item whose alignment scores at least
@@ -129,20 +138,24 @@ def find_leaks(
     keyed = docs.select(
         document_key(id_column, text_column).alias("key"), F.col(id_column).alias("id"), F.col(text_column).alias("text")
     )
-    passages = _passages(keyed, _bloom_filter(seeds), reach).checkpoint()
-    shared = passages.select("key", "start", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    common = shared.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > rare)
-    pairs = shared.join(common, "seed", "left").groupBy("key", "start", "place")
-    pairs = pairs.agg(F.count("*").alias("shared"), F.max(F.col("n").isNull()).alias("has_rare"))
-    pairs = pairs.where("has_rare or shared >= 2").select("key", "start", "place")
-
-    @F.pandas_udf("double")
-    def score(item: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([alignment_score(list(a), list(b)) for a, b in zip(item, words)], dtype=float)
-
-    scored = pairs.join(passages.drop("seeds"), ["key", "start"]).join(items.drop("seeds"), "place")
-    best = scored.withColumn("score", score("item_words", "words")).groupBy("key", "id", "place", "item")
-    best = best.agg(F.max("score").alias("score")).where(F.col("score") >= least_score)
+    passages = _passages(keyed, _bloom_filter(seeds), reach).withColumn("passage", F.xxhash64("words")).checkpoint()
+    # Copies of a passage are aligned once; equal words have equal seeds.
+    distinct = passages.select("passage", "words", "seeds").dropDuplicates(["passage"])
+    pairs = distinct.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "place").distinct()
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            scores = []
+            for item_words, words in zip(part["item_words"], part["words"]):
+                a, b = item_words.as_py(), words.as_py()
+                scores.append(alignment_score(a, b) if can_reach(least_score, a, b) else None)
+            found = part.select(["passage", "place", "item"]).append_column("score", pa.array(scores, pa.float64()))
+            yield found.filter(pc.greater_equal(found["score"], least_score))
+
+    candidates = pairs.join(distinct.drop("seeds"), "passage").join(items.drop("seeds"), "place")
+    scored = candidates.mapInArrow(score, f"passage long, place long, item {kind}, score double")
+    best = passages.select("key", "id", "passage").join(scored, "passage").groupBy("key", "id", "place", "item")
+    best = best.agg(F.max("score").alias("score"))
     return best.select("key", F.col("id").alias(id_column), F.col("item").alias(item_column), "score")
 
 

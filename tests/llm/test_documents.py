@@ -176,6 +176,16 @@ def test_leaks_are_found_through_edits(spark, docs):
     assert decontaminate.drop_leaks(corpus, benchmark.limit(0)).count() == corpus.count()
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    item = [f"item{k}" for k in range(1, 21)]
+    edited = " ".join(w if k not in (4, 8, 13, 17) else "changed" for k, w in enumerate(item, 1))  # one run of four words is left
+    rows = [(i, f"{edited} other{i}" if i < 70 else edited, None, None, None) for i in range(140)]
+    rows += [(200 + i, " ".join(item[8:12] + [f"x{i}y{k}" for k in range(40)]), None, None, None) for i in range(70)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert sorted((r.doc_id, r.score) for r in found) == [(i, pytest.approx(0.7)) for i in range(140)]
+
+
 def test_alignment_equals_plain_smith_waterman():
     rng = random.Random(2)
     for _ in range(30):
