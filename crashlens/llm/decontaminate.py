@@ -1,10 +1,12 @@
 """Finding training documents that hold copies of benchmark items.
 
-1. Every benchmark item gives its ``SEED``-word n-grams.  A Bloom filter of them,
-   of fixed size, goes to all tasks, which keep the passages of documents around
-   its hits; only these few passages move on.
-2. Distinct passages and items are joined on the n-grams themselves; one shared
-   n-gram makes a candidate, however common it is.
+1. Every benchmark item gives its seeds: three words in a row, or with a gap of
+   one word before the third.  A copy of an item of seven words or more that scores
+   a half with only changed words always shares one.  A Bloom filter of the seeds,
+   of fixed size, goes to all tasks, which keep the passages of documents around its
+   hits; only these few passages move on.
+2. Distinct passages and items are joined on the seeds themselves; one shared seed
+   makes a candidate, however common it is.
 3. Smith-Waterman alignment of the words scores each candidate: edits, gaps and
    paraphrased stretches lower the score, the copy around them keeps it up.  A
    passage that has too few of the item's words to reach the least score, as most
@@ -26,23 +28,27 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.common import in_slices
 
-SEED = 4  # words of a seed
+SEEDS = ((0, 1, 2), (0, 1, 3))  # places of a seed's words
+LEAST_WORDS = 4  # of an item
 BITS = 24  # the Bloom filter has 2 ** BITS bits
 MATCH, MISMATCH, GAP = 2, -1, -1
 WORD = re.compile(r"[^\W_]+")
 
 
-def words_and_seeds(text: str | None) -> tuple[list[str], np.ndarray]:
-    """Lower-case words without punctuation, and a 64-bit hash of the n-gram at
-    each place; a text of fewer words has none."""
+def words_and_seeds(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Lower-case words without punctuation, a 64-bit hash of every seed, and the
+    place where each seed starts; a text of fewer than ``LEAST_WORDS`` has none."""
     words = WORD.findall((text or "").lower())
-    if len(words) < SEED:
-        return words, np.zeros(0, np.uint64)
+    if len(words) < LEAST_WORDS:
+        return words, np.zeros(0, np.uint64), np.zeros(0, np.int64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    seeds = np.zeros(len(words) - SEED + 1, np.uint64)
-    for k in range(SEED):
-        seeds = seeds * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(seeds)]
-    return words, seeds ^ (seeds >> np.uint64(31))
+    made = []
+    for number, places in enumerate(SEEDS):
+        seeds = np.full(len(words) - places[-1], number, np.uint64)
+        for k in places:
+            seeds = seeds * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(seeds)]
+        made.append(seeds ^ (seeds >> np.uint64(31)))
+    return words, np.concatenate(made), np.concatenate([np.arange(len(seeds)) for seeds in made])
 
 
 def alignment_score(item: list[str], passage: list[str]) -> float:
@@ -93,12 +99,13 @@ def _passages(docs: DataFrame, bloom: np.ndarray, reach: int) -> DataFrame:
         for part in in_slices(batches, "text"):
             rows = []
             for key, doc_id, text in zip(*(part[c].to_pylist() for c in ("key", "id", "text"))):
-                words, seeds = words_and_seeds(text)
+                words, seeds, places = words_and_seeds(text)
                 hits = np.flatnonzero(bits[seeds & low])
                 hits = hits[bits[(seeds[hits] >> np.uint64(BITS)) & low]]
                 if len(hits):
-                    for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-                        start, end = max(0, int(near[0]) - reach), int(near[-1]) + SEED + reach
+                    hits = hits[np.argsort(places[hits], kind="stable")]
+                    for near in np.split(hits, np.flatnonzero(np.diff(places[hits]) > 2 * reach) + 1):
+                        start, end = max(0, int(places[near[0]]) - reach), int(places[near[-1]]) + LEAST_WORDS + reach
                         rows.append((key, doc_id, start, words[start:end], np.unique(seeds[near]).view(np.int64)))
             if rows:
                 kinds = [pa.int64(), part.schema.field("id").type, pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
@@ -117,7 +124,7 @@ def find_leaks(
     ``least_score`` of a full copy: ``key`` (names the document by id and text),
     the id column, the item column and ``score``.
 
-    Null texts and items of fewer than ``SEED`` words match nothing; items with
+    Null texts and items of fewer than ``LEAST_WORDS`` words match nothing; items with
     equal texts are all reported.
     """
 

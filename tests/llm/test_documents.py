@@ -186,6 +186,14 @@ def test_edited_copies_are_found_however_many_there_are(spark):
     assert sorted((r.doc_id, r.score) for r in found) == [(i, pytest.approx(0.7)) for i in range(140)]
 
 
+def test_copies_without_four_unchanged_words_in_a_row_are_found(spark):
+    item = [f"item{k}" for k in range(1, 21)]
+    rows = [(n, " ".join(w if k % n else "changed" for k, w in enumerate(item, 1)), None, None, None) for n in (3, 4)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontaminate.find_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert found == {3: pytest.approx(0.55), 4: pytest.approx(0.65)}
+
+
 def test_alignment_equals_plain_smith_waterman():
     rng = random.Random(2)
     for _ in range(30):
