@@ -1,16 +1,18 @@
 """Runnable jobs on the text tables: each takes a SparkSession and the folder
-that holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as Parquet."""
+that holds ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` as
+Parquet."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontaminate, html_text, language_id, mixing, near_duplicates
-from crashlens.llm import quality_model, quality_rules, sharding, token_counts, token_files
+from crashlens.llm import decontaminate, hard_negatives, html_text, language_id, learned_index, mixing, near_duplicates
+from crashlens.llm import quality_model, quality_rules, sharding, token_counts, token_files, vector_codes
 from crashlens.llm.common import held_out
 from crashlens.sources.tables import read_table, work_dir
 
@@ -95,3 +97,27 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     mixed = mixing.mix(docs, ["lang", "source"], LANGUAGE_WEIGHTS)
     return mixed.select("row.doc_id", "row.lang", "row.source", "tokens", "copies")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows found for every twentieth embedding."""
+    rows = read_table(spark, data_dir, "embeddings")
+    found = learned_index.nearest_vectors(learned_index.build_index(rows), rows.where("vec_id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings, with a digest of the codebooks that decode them."""
+    found = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return found.rows.select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.  Every seventh label is
+    moved on by one, as a noisy labelling would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
