@@ -113,9 +113,13 @@ def mix(
     budgets = leaf_budgets(leaves, names, weights, budget, temper, max_epochs)
     leaves = leaves.join(budgets, names).select(
         *names,
+        "budget",
+        "tokens",
         F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int").alias("epochs"),
-        (F.col("budget") % F.col("tokens")).alias("rest"),
-    ).checkpoint()
+    )
+    # Rounding may leave the budget just under whole epochs: nothing is left then, not a further epoch.
+    rest = F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("tokens"))
+    leaves = leaves.select(*names, "epochs", rest.alias("rest")).checkpoint()
 
     # The last epoch's order is a seeded hash.  Parts of its range are summed up first, so that only the part
     # in which the budget runs out is put in order.
