@@ -159,6 +159,23 @@ def test_mixture_takes_prefixes_within_budget(spark, docs):
     assert mixing.mix(docs.limit(0), ["lang"], {}).count() == 0
 
 
+def test_no_source_passes_its_budget(spark):
+    """Every number of one-token documents from 1 to 130, each number a language with one source."""
+    rows = [(1000 * n + i, "ab", "en", f"s{n}") for n in range(1, 131) for i in range(n)]
+    one = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for weights in ({("en",): 0.5, ("de",): 0.18}, {}):
+        mixed = mixing.mix(one, ["lang", "source"], weights)
+        taken = {r[0]: r[1] for r in mixed.groupBy("row.source").agg(F.sum(F.col("tokens") * F.col("copies"))).collect()}
+        room = mixing.leaf_budgets(
+            one.groupBy("lang", "source").agg(F.count("*").alias("tokens")), ["lang", "source"], weights, None, 0.7, 2
+        )
+        for r in room.collect():
+            assert r.budget - 1 - 1e-6 <= taken[r.source] <= r.budget + 1e-6
+    for n in (54, 55):
+        alone = mixing.mix(one.where(f"source = 's{n}'"), ["lang", "source"], {("en",): 0.5, ("de",): 0.18, ("fr",): 0.18, ("es",): 0.12})
+        assert alone.agg(F.sum(F.col("tokens") * F.col("copies"))).first()[0] in (n - 1, n)
+
+
 def test_leaks_are_found_through_edits(spark, docs):
     rng = random.Random(5)
     item = [f"item{k}" for k in range(40)]
@@ -227,9 +244,8 @@ def test_token_files_round_trip(spark, docs, scratch):
 
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    odd = [" lead", "a  b", "a \n  b\n\n c ", "it's  <|endoftext|> é　x", "\t\t", "x " * 5]
+    odd = [" lead", "a  b", "a \n  b\n\n c ", "it's  <|endoftext|> é　x", "\t\t", "x " * 5, "word, word. (word) it's, 5% é! é²,"]
     rows = docs.where("doc_id <> 304").union(spark.createDataFrame([(1000 + i, t, None, None, None) for i, t in enumerate(odd)], SCHEMA))
-    tokenizer.encode_special_tokens = True
     token_files.write_token_files(rows, tokenizer_file, f"{scratch}/ids")
     found = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()
     texts = defaultdict(list)
