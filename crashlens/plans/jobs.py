@@ -165,6 +165,11 @@ def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.crash_hotspots(read_table(spark, data_dir, "crashes"))
 
 
+def borough_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borough of crashes that lack one, from the nearest crash that has one."""
+    return places.borough_from_location(read_table(spark, data_dir, "crashes"))
+
+
 # ---------------------------------------------------------------- reports
 
 

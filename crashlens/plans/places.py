@@ -1,4 +1,4 @@
-"""Where crashes happen: clusters of crashes."""
+"""Where crashes happen: clusters of crashes, and boroughs from nearby crashes."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.dedup import latest_per_key
+from crashlens.operators.nearest import nearest_places
 from crashlens.schema import CRASH_VERSION_COLUMN, KEY
 
 CELLS_PER_DEGREE = 100
@@ -61,3 +62,25 @@ def crash_hotspots(crashes: DataFrame) -> DataFrame:
     spread = deviation * F.sqrt((n * m - m * m) / max(n - 1, 1))
     score = F.when((m < n) & F.lit(deviation > 0), F.try_divide(F.col("block_count") - mean * m, spread))
     return blocks.select("lat_cell", "lon_cell", "crash_count", "block_count", score.alias("z_score"))
+
+
+def borough_from_location(crashes: DataFrame) -> DataFrame:
+    """(collision_id, borough, nearest_collision_id, distance_km) of every crash
+    whose latest version names no borough: the borough of the nearest crash
+    that has one, ties to the lowest id.
+
+    All three are null for a crash without usable coordinates, or if no crash
+    has a borough and a place.
+    """
+    columns = [KEY, CRASH_VERSION_COLUMN, "borough", "latitude", "longitude"]
+    latest = latest_per_key(crashes.select(*columns), KEY, CRASH_VERSION_COLUMN)
+    named = F.upper(F.trim("borough"))
+    latest = latest.select(KEY, "latitude", "longitude", F.when(~named.isin("", "UNSPECIFIED"), named).alias("borough")).checkpoint()
+    placed = latest.where(has_usable_place())
+    known, unknown = placed.where("borough is not null"), latest.where("borough is null")
+    found = nearest_places(placed.where("borough is null"), known, KEY)
+    boroughs = known.select(F.col(KEY).alias("id"), "borough")
+    found = found.join(boroughs, "id")
+    return unknown.drop("borough").join(found, ["latitude", "longitude"], "left").select(
+        KEY, "borough", F.col("id").alias("nearest_collision_id"), "distance_km"
+    )
