@@ -1,14 +1,15 @@
 """Truncated SVD and PCA of a long-form matrix.
 
-The matrix is a DataFrame of (row, feature index, value) cells.  The SVD is
-iterative over sparse rows and takes any number of features.  PCA needs the
-covariance of all feature pairs: every row emits the products of its own cells
-only (a row document has a few dozen terms), each task pre-sums them per
-feature pair, and the shuffle carries at most one value per pair and task.
-All components of a covariance can't be found piecewise, so PCA decomposes the
-feature-by-feature matrix with NumPy on the driver, as Spark ML's does.  Its
-size is the square of the number of features, whatever the number of rows:
-30,000 features need about 20 GB there.
+The matrix is a DataFrame of (row, feature index, value) cells.  Leading
+components come from a block Lanczos iteration: Spark multiplies the sparse
+rows with a block of vectors in one pass, and the driver holds a few hundred
+vectors of one number per feature, however many rows there are.  PCA centres
+the columns inside that product, so no dense matrix is ever formed.
+
+All components of a PCA, its full covariance included, can't be found
+piecewise.  For them every row emits the products of its own cells, Spark sums
+them per feature pair, and NumPy decomposes the feature-by-feature matrix on the
+driver: 30,000 features need about 20 GB there.
 
 Projections of the rows (``X V``) go back to Spark: the basis is broadcast,
 its size checked, and the cells are joined to it and summed per row.
@@ -16,19 +17,25 @@ its size checked, and the cells are joined to it and summed per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.mllib.linalg import Vectors, VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.features import row_lists
+
 # Largest basis (features x components) broadcast to the tasks.
 MAX_BROADCAST_CELLS = 4_000_000
 # Relative size under which a singular value or eigenvalue counts as zero.
 ZERO_TOLERANCE = 1e-9
+# Vectors multiplied at once beyond the wanted components, and the error at which those count as found.
+SPARE_VECTORS = 10
+RESIDUAL = 1e-12
 
 
 def gram_cells(cells: DataFrame, row: str, index: str, value: str) -> DataFrame:
@@ -115,11 +122,61 @@ class TruncatedSVD:
     basis: np.ndarray
 
 
-def sparse_rows(cells: DataFrame, row: str, index: str, value: str, n_features: int) -> DataFrame:
-    """(row, features): one sparse vector per matrix row."""
-    entries = F.collect_list(F.struct(F.col(index).cast("int").alias("i"), F.col(value).cast("double").alias("v")))
-    vector = F.udf(lambda found: Vectors.sparse(n_features, [(e.i, e.v) for e in found]), VectorUDT())
-    return cells.groupBy(row).agg(entries.alias("entries")).select(row, vector("entries").alias("features"))
+def block_product(rows: DataFrame, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``X'XV`` and the squared lengths of the columns of ``XV``, in one pass
+    over ``rows`` of ``row_lists``."""
+    shared = rows.sparkSession.sparkContext.broadcast(vectors)
+    size, width = vectors.shape
+
+    def multiply(batches) -> Iterator[pa.RecordBatch]:
+        basis, total, squares = shared.value, np.zeros((width, size)), np.zeros(width)
+        for batch in batches:
+            index, value = (np.asarray(batch[c].flatten()) for c in ("indices", "cell_values"))
+            counts = np.asarray(batch["indices"].value_lengths())
+            starts, row = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
+            for k in range(width if len(index) else 0):
+                score = np.add.reduceat(value * basis[index, k], starts)
+                total[k] += np.bincount(index, value * score[row], minlength=size)
+                squares[k] += score @ score
+        found = np.concatenate([total.ravel(), squares])
+        places = np.flatnonzero(found)
+        yield pa.record_batch({"place": places, "total": found[places]})
+
+    sums = rows.select("indices", "cell_values").mapInArrow(multiply, "place long, total double")
+    sums = sums.groupBy("place").agg(F.sum("total").alias("total")).toArrow()  # size x width numbers at most
+    found = np.zeros((size + 1) * width)
+    found[np.asarray(sums["place"])] = np.asarray(sums["total"])
+    shared.unpersist()
+    return found[: size * width].reshape(width, size).T, found[size * width :]
+
+
+def leading_vectors(product: Callable[[np.ndarray], np.ndarray], size: int, k: int, seed: int = 0) -> np.ndarray:
+    """Orthonormal eigenvectors of the ``k`` largest eigenvalues of a symmetric
+    matrix without negative ones, known by its product with a block of vectors.
+
+    Every product adds a block to the space that is searched (block Lanczos
+    with full orthogonalisation); it ends when the vectors leave an error below
+    ``RESIDUAL`` of the largest eigenvalue, or when the space is whole.
+    """
+    width = min(size, k + SPARE_VECTORS)
+    block = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, width)))[0]
+    space, images = np.zeros((size, 0)), np.zeros((size, 0))
+    while True:
+        space, images = np.hstack([space, block]), np.hstack([images, product(block)])
+        small = space.T @ images
+        values, turn = np.linalg.eigh((small + small.T) / 2)
+        values, turn = values[::-1][:k], turn[:, ::-1][:, :k]
+        error = np.linalg.norm(images @ turn - space @ turn * values, axis=0).max(initial=0)
+        if space.shape[1] >= size or error <= RESIDUAL * abs(values[0]):
+            return space @ turn
+        block = images[:, -block.shape[1] :]
+        for _ in range(2):  # once more against rounding errors
+            block = block - space @ (space.T @ block)
+            left, lengths, _ = np.linalg.svd(block, full_matrices=False)
+            block = left[:, lengths > 1e-13 * max(lengths[0], abs(values[0]))]
+            if not block.shape[1]:
+                return space @ turn
+        block = block[:, : size - space.shape[1]]
 
 
 def truncated_svd(cells: DataFrame, row: str, index: str, value: str, n_features: int, k: int) -> TruncatedSVD:
@@ -127,52 +184,65 @@ def truncated_svd(cells: DataFrame, row: str, index: str, value: str, n_features
     the rank is lower: values under ``ZERO_TOLERANCE`` times the largest are
     dropped), with sign-fixed right singular vectors.
 
-    Spark multiplies the sparse rows with one vector at a time, so the driver
-    holds vectors only, however many features there are.  A value is then taken
-    as the length of the rows' projections: the square root of an eigenvalue
-    would show rounding errors as further components.
+    A value is taken as the length of the rows' projections: the square root
+    of an eigenvalue would show rounding errors as further components.
     """
-    none = TruncatedSVD(np.zeros(0), np.zeros((n_features, 0)))
     cells = cells.where(F.col(value) != 0)
     if n_features == 0 or cells.isEmpty():
-        return none
-    rows = sparse_rows(cells, row, index, value, n_features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    found = RowMatrix(rows).computeSVD(min(k, n_features), rCond=ZERO_TOLERANCE)
+        return TruncatedSVD(np.zeros(0), np.zeros((n_features, 0)))
+    rows = row_lists(cells, row, index, value).persist(StorageLevel.MEMORY_AND_DISK)
+    basis = leading_vectors(lambda block: block_product(rows, block)[0], n_features, min(k, n_features))
+    values = np.sqrt(block_product(rows, basis)[1])
     rows.unpersist()
-    basis = found.V.toArray()
-    lengths = project(cells, row, index, value, basis).groupBy("component").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("s"))
-    values = np.zeros(basis.shape[1])
-    for r in lengths.collect():  # k rows at most
-        values[r["component"] - 1] = r["s"]
     order = [i for i in np.argsort(-values, kind="stable") if values[i] >= ZERO_TOLERANCE * values.max()]
     return TruncatedSVD(values[order], _fix_signs(basis[:, order]))
 
 
 @dataclass
 class PCAResult:
-    """Eigenvalues (descending) and unit eigenvectors of the covariance."""
+    """Variances (descending), their sum over all components, and unit
+    eigenvectors of the covariance."""
 
     variances: np.ndarray
     components: np.ndarray
-    covariance: np.ndarray
+    total_variance: float
 
 
-def pca(cells: DataFrame, row: str, index: str, value: str, n_features: int, n_rows: int) -> PCAResult:
-    """Centred PCA: all ``min(n_rows - 1, n_features)`` components."""
+def pca(cells: DataFrame, row: str, index: str, value: str, n_features: int, n_rows: int, k: int | None = None) -> PCAResult:
+    """Centred PCA: the ``k`` leading components, or all ``min(n_rows - 1, n_features)``."""
+    most = max(0, min(n_rows - 1, n_features))
+    if most == 0:
+        return PCAResult(np.zeros(0), np.zeros((n_features, 0)), 0.0)
+    if k is not None and k < most:
+        return _leading_pca(cells, row, index, value, n_features, n_rows, k)
     cov = exact_covariance(cells, row, index, value, n_features, n_rows)
-    m = max(0, min(n_rows - 1, n_features))
-    if m == 0:
-        return PCAResult(np.zeros(0), np.zeros((n_features, 0)), cov)
     vals, vecs = _descending_eigh(cov)
-    vals = vals[:m].copy()
+    vals = vals[:most].copy()
     vals[np.abs(vals) < ZERO_TOLERANCE * max(abs(vals[0]), 1e-300)] = 0.0
-    return PCAResult(vals, _fix_signs(vecs[:, :m]), cov)
+    return PCAResult(vals, _fix_signs(vecs[:, :most]), float(vals.sum()))
+
+
+def _leading_pca(cells: DataFrame, row: str, index: str, value: str, n_features: int, n_rows: int, k: int) -> PCAResult:
+    sums = cells.groupBy(index).agg(F.sum(value).alias("s"), F.sum(F.col(value) * F.col(value)).alias("q")).toPandas()
+    mean = np.zeros(n_features)
+    mean[sums[index]] = sums["s"] / n_rows
+    total = float(sums["q"].sum() - n_rows * (mean @ mean)) / (n_rows - 1)
+    rows = row_lists(cells, row, index, value).persist(StorageLevel.MEMORY_AND_DISK)
+    centred = lambda block: (block_product(rows, block)[0] - n_rows * np.outer(mean, mean @ block)) / (n_rows - 1)
+    basis = leading_vectors(centred, n_features, k)
+    values = (basis * centred(basis)).sum(0)
+    rows.unpersist()
+    order = np.argsort(-values, kind="stable")
+    return PCAResult(np.where(values < ZERO_TOLERANCE * values.max(), 0.0, values)[order], _fix_signs(basis[:, order]), total)
 
 
 def basis_table(spark, basis: np.ndarray, index: str = "feature_index") -> DataFrame:
     """(feature index, component 1..k, weight) of a features x k basis."""
-    rows = [(int(i), int(c + 1), float(basis[i, c])) for i in range(basis.shape[0]) for c in range(basis.shape[1])]
-    return spark.createDataFrame(rows, f"{index} int, component int, weight double")
+    feature, component = np.indices(basis.shape, np.int32)
+    table = pd.DataFrame({index: feature.ravel(), "component": component.ravel() + 1, "weight": basis.ravel()})
+    return spark.createDataFrame(pa.Table.from_pandas(table)).select(
+        F.col(index).cast("int"), F.col("component").cast("int"), F.col("weight").cast("double")
+    )
 
 
 def project(cells: DataFrame, row: str, index: str, value: str, basis: np.ndarray, rows: DataFrame | None = None) -> DataFrame:
@@ -190,3 +260,36 @@ def project(cells: DataFrame, row: str, index: str, value: str, basis: np.ndarra
         zeros = empty.select(row, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("component"), F.lit(0.0).alias("score"))
         scores = scores.unionByName(zeros)
     return scores
+
+
+def score_covariance(cells: DataFrame, row: str, index: str, value: str, basis: np.ndarray, rows: DataFrame) -> DataFrame:
+    """(component_i, component_j, covariance) for i >= j: the sample covariance
+    of the centred scores of all ``rows``, null for fewer than two.
+
+    Each task multiplies its rows with the basis and sums the products of their
+    scores; the matrix is put together by Spark.
+    """
+    spark, (size, width), n_rows = rows.sparkSession, basis.shape, rows.count()
+    sums = cells.groupBy(index).agg(F.sum(value).alias("s")).toPandas()
+    mean = np.zeros(size)
+    mean[sums[index]] = sums["s"] / max(n_rows, 1)
+    shared = spark.sparkContext.broadcast((basis, mean @ basis))
+
+    def multiply(batches) -> Iterator[pa.RecordBatch]:
+        weights, centre = shared.value
+        total = np.zeros((width, width))
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                x, counts = np.zeros((batch.num_rows, size)), np.asarray(batch["indices"].value_lengths().fill_null(0))
+                places = np.repeat(np.arange(len(counts)), counts), np.asarray(batch["indices"].flatten())
+                x[places] = np.asarray(batch["cell_values"].flatten())
+                scores = x @ weights - centre
+                total += scores.T @ scores
+        i, j = np.tril_indices(width)
+        yield pa.record_batch({"component_i": i + 1, "component_j": j + 1, "total": total[i, j]})
+
+    every = rows.select(row).join(row_lists(cells, row, index, value), row, "left").select("indices", "cell_values")
+    products = every.mapInArrow(multiply, "component_i long, component_j long, total double")
+    covariance = F.sum("total") / (n_rows - 1) if n_rows > 1 else F.lit(None).cast("double")
+    return products.groupBy(*[F.col(c).cast("int").alias(c) for c in ("component_i", "component_j")]).agg(covariance.alias("covariance"))

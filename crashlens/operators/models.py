@@ -1,19 +1,101 @@
-"""L2-penalised logistic regression with Spark ML.
+"""L2-penalised logistic regression.
 
 The objective is ``sum_i log(1 + exp(-y_i (b + w.x_i))) + |w|^2 / (2 C)``
-with an unpenalised intercept.  Spark ML minimises the mean loss plus
-``regParam / 2 * |w|^2``, so ``regParam = 1 / (C * n)`` for ``n`` training
-rows, with standardisation off so the penalty applies to the raw weights.
+with an unpenalised intercept.
+
+``fit_newton`` takes up to ``NEWTON_FEATURES`` features.  One pass over the rows
+sums the slopes and the curvature (features squared) in Spark, and each step
+about squares the error, so a handful of passes reach the exact minimum.
+
+``fit_logistic`` uses Spark ML for more features or classes.  That minimises the
+mean loss plus ``regParam / 2 * |w|^2``, so ``regParam = 1 / (C * n)`` for ``n``
+training rows, with standardisation off so the penalty applies to the raw weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.features import indicator_vectors, row_lists
+
+NEWTON_FEATURES = 2000
+
+
+@dataclass
+class LogisticFit:
+    coefficients: np.ndarray
+    intercept: float
+    passes: int = 0
+
+
+def _curvature(rows: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Loss, slopes and second derivatives at ``point`` (the intercept last), in one pass."""
+    size = len(point)
+
+    def add_up(batches) -> Iterator[pa.RecordBatch]:
+        loss, slope, bend = 0.0, np.zeros(size), np.zeros((size, size))
+        for whole in batches:
+            for at in range(0, whole.num_rows, 2048):
+                batch = whole.slice(at, 2048)
+                counts = np.asarray(batch["indices"].value_lengths().fill_null(0))
+                x = np.zeros((batch.num_rows, size))
+                cells = np.repeat(np.arange(len(counts)), counts), np.asarray(batch["indices"].flatten())
+                x[cells] = np.asarray(batch["cell_values"].flatten())
+                x[:, -1] = 1
+                label, weight = np.asarray(batch["label"]), np.asarray(batch["weight"])
+                z = x @ point
+                chance = np.exp(-np.logaddexp(0, -z))
+                loss += weight @ (np.logaddexp(0, z) - label * z)
+                slope += x.T @ (weight * (chance - label))
+                bend += x.T @ (x * (weight * chance * (1 - chance))[:, None])
+        found = np.concatenate([[loss], slope, bend.ravel()])
+        places = np.flatnonzero(found)
+        yield pa.record_batch({"place": places, "total": found[places]})
+
+    sums = rows.mapInArrow(add_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    total = np.zeros(1 + size + size * size)
+    total[np.asarray(sums["place"])] = np.asarray(sums["total"])
+    return total[0], total[1 : size + 1], total[size + 1 :].reshape(size, size)
+
+
+def fit_newton(rows: DataFrame, size: int, C: float = 1.0, max_passes: int = 100) -> LogisticFit:
+    """Fit on ``rows`` with ``indices`` and ``cell_values`` (a row's features in
+    lists, null or empty for none), ``label`` (0 or 1) and ``weight`` (how many
+    equal rows a row stands for).  Persist them first when they are expensive.
+
+    Rows of a single class have no finite minimum: the intercept is infinite
+    and the coefficients are zero.
+    """
+    rows = rows.select("indices", "cell_values", F.col("label").cast("double"), F.col("weight").cast("double"))
+    n, ones = rows.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    if not n:
+        raise ValueError("no training rows")
+    if ones in (0, n):
+        return LogisticFit(np.zeros(size), float("inf") if ones else float("-inf"), 1)
+    penalty = np.append(np.full(size, 1 / C), 0.0)
+    point = np.append(np.zeros(size), np.log(ones / (n - ones)))
+    step, best = np.zeros(size + 1), np.inf
+    for passes in range(2, max_passes + 1):
+        here = point + step
+        loss, slope, bend = _curvature(rows, here)
+        loss += (penalty * here**2).sum() / 2
+        if loss > best * (1 + 1e-12):  # too far: go half the way
+            step = step / 2
+            continue
+        point, best = here, loss
+        step = -np.linalg.lstsq(bend + np.diag(penalty), slope + penalty * point, rcond=None)[0]
+        if np.abs(step).max() <= 1e-6 * (1 + np.abs(point).max()):  # the next step would be its square
+            break
+    point = point + step
+    return LogisticFit(point[:-1], float(point[-1]), passes)
+
 
 def fit_logistic(
     df: DataFrame,
@@ -69,3 +151,18 @@ def score_cells(
 
 def coefficients(model: LogisticRegressionModel) -> tuple[list[float], float]:
     return list(model.coefficients.toArray()), float(model.intercept)
+
+
+def fit_cells(rows: DataFrame, cells: DataFrame, key: str, index: str, value: str, size: int, C: float = 1.0) -> LogisticFit:
+    """Fit on ``rows`` (key, label, weight) whose features are ``cells`` in long
+    form.  Beyond ``NEWTON_FEATURES`` features their values must all be 1."""
+    if size <= NEWTON_FEATURES:
+        lists = row_lists(cells, key, index, value)
+        train = rows.select(key, "label", "weight").join(lists, key, "left").persist()
+        fitted = fit_newton(train, size, C)
+    else:
+        vectors = indicator_vectors(cells, key, index, size)
+        train = rows.select(key, "label", "weight").join(vectors, key).persist()
+        fitted = LogisticFit(*coefficients(fit_logistic(train, weight="weight", C=C)))
+    train.unpersist()
+    return fitted

@@ -1,8 +1,7 @@
 """Tables that describe a PCA of the text features.
 
-The decomposition (``operators.decomposition.pca``) is model-sized: one
-vocabulary-by-vocabulary matrix.  These helpers lay it out as long tables; the
-covariances of the terms are computed by Spark.
+These helpers lay out a decomposition (``operators.decomposition.pca``) as long
+tables; the covariances of the terms are computed by Spark.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.decomposition import PCAResult, covariance_cells
+from crashlens.operators.decomposition import PCAResult, basis_table, covariance_cells
 from crashlens.schema import KEY
 
 VARIANCE_TARGET = 0.9
@@ -20,7 +19,7 @@ VARIANCE_TARGET = 0.9
 def explained_variance_table(spark, result: PCAResult, target: float = VARIANCE_TARGET) -> DataFrame:
     """(component, variance, ratio, cumulative_ratio, reaches_0_9)."""
     v = result.variances
-    total = float(np.sum(v)) if v.size else 0.0
+    total = result.total_variance
     rows, running, reached = [], 0.0, False
     for i, var in enumerate(v):
         ratio = float(var) / total if total > 0 else None
@@ -41,22 +40,8 @@ def feature_covariance_table(cells: DataFrame, vocab: DataFrame, n_terms: int, n
     return pairs.join(rows, "i").join(cols, "j").select("row_term", "col_term", "covariance")
 
 
-def loadings_table(spark, result: PCAResult, terms: list[str]) -> DataFrame:
+def loadings_table(spark, result: PCAResult, vocab: DataFrame) -> DataFrame:
     """(term, component, loading): eigenvector weight times sqrt(variance)."""
-    scale = np.sqrt(np.clip(result.variances, 0, None))
-    loads = result.components * scale[np.newaxis, :]
-    rows = [(terms[i], c + 1, float(loads[i, c])) for i in range(len(terms)) for c in range(loads.shape[1])]
-    return spark.createDataFrame(rows, "term string, component int, loading double")
-
-
-def score_covariance_table(spark, result: PCAResult) -> DataFrame:
-    """(component_i, component_j, covariance) for i >= j of the PCA scores.
-
-    The scores' covariance is ``V^T C V`` for the covariance C and unit
-    eigenvectors V, computed from the fitted matrices.
-    """
-    v = result.components
-    s = v.T @ result.covariance @ v
-    m = s.shape[0]
-    rows = [(i + 1, j + 1, float(s[i, j])) for i in range(m) for j in range(i + 1)]
-    return spark.createDataFrame(rows, "component_i int, component_j int, covariance double")
+    loads = result.components * np.sqrt(np.clip(result.variances, 0, None))
+    table = basis_table(spark, loads, "term_index").withColumnRenamed("weight", "loading")
+    return vocab.select("term", "term_index").join(table, "term_index").select("term", "component", "loading")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -417,16 +416,13 @@ def svd_row_scores(spark: SparkSession, data_dir: str, k: int = models.TEXT_COMP
     return decomposition.project(cells, "collision_id", "term_index", "term_count", svd.basis, rows=docs)
 
 
-def _text_pca(docs: DataFrame, fitted: models.TextFeatures, cells: DataFrame):
-    n_docs = docs.count()
-    result = decomposition.pca(cells, "collision_id", "term_index", "term_count", fitted.n_terms, n_docs)
-    terms = [r["term"] for r in fitted.vocab.orderBy("term_index").select("term").collect()]
-    return result, terms
+def _text_pca(docs: DataFrame, fitted: models.TextFeatures, cells: DataFrame, k: int | None = None):
+    return decomposition.pca(cells, "collision_id", "term_index", "term_count", fitted.n_terms, docs.count(), k)
 
 
-def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = _text_pca(*_term_cells(spark, data_dir))
-    return exploration.explained_variance_table(spark, result)
+def pca_explained_variance(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Variance of all components, or of the ``k`` leading ones."""
+    return exploration.explained_variance_table(spark, _text_pca(*_term_cells(spark, data_dir), k))
 
 
 def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,14 +430,15 @@ def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.feature_covariance_table(cells, fitted.vocab, fitted.n_terms, docs.count())
 
 
-def score_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = _text_pca(*_term_cells(spark, data_dir))
-    return exploration.score_covariance_table(spark, result)
+def score_covariance(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    docs, fitted, cells = _term_cells(spark, data_dir)
+    basis = _text_pca(docs, fitted, cells, k).components
+    return decomposition.score_covariance(cells, "collision_id", "term_index", "term_count", basis, docs)
 
 
-def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, terms = _text_pca(*_term_cells(spark, data_dir))
-    return exploration.loadings_table(spark, result, terms)
+def pca_loadings(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    docs, fitted, cells = _term_cells(spark, data_dir)
+    return exploration.loadings_table(spark, _text_pca(docs, fitted, cells, k), fitted.vocab)
 
 
 def pca_exploration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -450,11 +447,12 @@ def pca_exploration(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = _job_dir(spark, "pca_exploration", data_dir, out_dir)
     injury_class_counts(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
     docs, fitted, cells = _term_cells(spark, data_dir)
-    result, terms = _text_pca(docs, fitted, cells)
+    result = _text_pca(docs, fitted, cells)
     covariance = exploration.feature_covariance_table(cells, fitted.vocab, fitted.n_terms, docs.count())
     covariance.write.mode("overwrite").parquet(f"{out_dir}/feature_covariance")
-    exploration.loadings_table(spark, result, terms).write.mode("overwrite").parquet(f"{out_dir}/loadings")
-    exploration.score_covariance_table(spark, result).write.mode("overwrite").parquet(f"{out_dir}/score_covariance")
+    exploration.loadings_table(spark, result, fitted.vocab).write.mode("overwrite").parquet(f"{out_dir}/loadings")
+    scores = decomposition.score_covariance(cells, "collision_id", "term_index", "term_count", result.components, docs)
+    scores.write.mode("overwrite").parquet(f"{out_dir}/score_covariance")
     variance = exploration.explained_variance_table(spark, result)
     variance.write.mode("overwrite").parquet(f"{out_dir}/explained_variance")
     return spark.read.parquet(f"{out_dir}/explained_variance")
@@ -471,26 +469,22 @@ def _onehot_full_fit(spark: SparkSession, data_dir: str):
         rows.groupBy(*ONEHOT_PREDICTORS, "label").agg(F.min("collision_id").alias("group_id"), F.count(F.lit(1)).alias("n"))
     )
     cells = features.one_hot_matrix(groups, "group_id", ONEHOT_PREDICTORS, levels)
-    vectors = decomposition.sparse_rows(cells, "group_id", "feature_index", "value", levels.count())
-    x = groups.join(MLUtils.convertVectorColumnsToML(vectors, "features"), "group_id").select("label", "n", "features")
-    x = x.persist()
-    coefficients = ml.coefficients(ml.fit_logistic(x, weight="n"))
-    x.unpersist()
-    return rows, levels, coefficients
+    weighted = groups.select("group_id", "label", F.col("n").alias("weight"))
+    return rows, levels, ml.fit_cells(weighted, cells, "group_id", "feature_index", "value", levels.count())
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, levels, (coef, intercept) = _onehot_full_fit(spark, data_dir)
-    names = [r["feature_name"] for r in levels.orderBy("feature_index").select("feature_name").collect()]
-    data = [(n, float(c)) for n, c in zip(names, coef)] + [("(intercept)", intercept)]
-    return spark.createDataFrame(data, "feature string, coefficient double")
+    _, levels, fitted = _onehot_full_fit(spark, data_dir)
+    weights = decomposition.basis_table(spark, fitted.coefficients[:, None])
+    named = levels.join(weights, "feature_index").select(F.col("feature_name").alias("feature"), F.col("weight").alias("coefficient"))
+    return named.unionByName(spark.createDataFrame([("(intercept)", fitted.intercept)], named.schema))
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, levels, (coef, intercept) = _onehot_full_fit(spark, data_dir)
+    rows, levels, fitted = _onehot_full_fit(spark, data_dir)
     cells = features.one_hot_matrix(rows, "collision_id", ONEHOT_PREDICTORS, levels)
     return ml.score_cells(
-        rows.select("collision_id"), cells, "collision_id", "feature_index", "value", coef, intercept
+        rows.select("collision_id"), cells, "collision_id", "feature_index", "value", fitted.coefficients, fitted.intercept
     )
 
 

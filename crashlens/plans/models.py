@@ -99,24 +99,20 @@ class FittedClassifier:
 
 
 def _fit_on_components(
-    dictionary: DataFrame, cells: DataFrame, rows: DataFrame, index: str, value: str, size: int, k: int, max_iter: int
+    dictionary: DataFrame, cells: DataFrame, rows: DataFrame, index: str, value: str, size: int, k: int
 ) -> FittedClassifier:
     """Reduce the rows' cells to ``k`` components and fit the regression on them."""
     basis = decomposition.truncated_svd(cells, KEY, index, value, size, k).basis
-    # Scores are numbered 1..k; vectors are indexed 0..k-1.
-    scores = decomposition.project(cells, KEY, index, value, basis, rows=rows).withColumn("slot", F.col("component") - 1)
-    vectors = features.dense_features(scores, KEY, "slot", "score", basis.shape[1], rows=rows)
-    train = rows.join(vectors, KEY).persist()
-    coefficients, intercept = models.coefficients(models.fit_logistic(train, max_iter=max_iter))
-    train.unpersist()
-    return FittedClassifier(dictionary, basis @ np.array(coefficients), intercept)
+    scores = decomposition.project(cells, KEY, index, value, basis).withColumn("slot", F.col("component") - 1)
+    fitted = models.fit_cells(rows.withColumn("weight", F.lit(1)), scores, KEY, "slot", "score", basis.shape[1])
+    return FittedClassifier(dictionary, basis @ fitted.coefficients, fitted.intercept)
 
 
-def fit_text_classifier(train_docs: DataFrame, k: int = TEXT_COMPONENTS, max_iter: int = 1000) -> FittedClassifier:
+def fit_text_classifier(train_docs: DataFrame, k: int = TEXT_COMPONENTS) -> FittedClassifier:
     fitted = fit_text_features(train_docs)
     cells = text_cells(train_docs, fitted).persist()
     rows = train_docs.select(KEY, "label")
-    fc = _fit_on_components(fitted.vocab, cells, rows, "term_index", "term_count", fitted.n_terms, k, max_iter)
+    fc = _fit_on_components(fitted.vocab, cells, rows, "term_index", "term_count", fitted.n_terms, k)
     cells.unpersist()
     return fc
 
@@ -127,12 +123,12 @@ def score_text(fc: FittedClassifier, docs: DataFrame) -> DataFrame:
     return models.score_cells(docs.select(KEY, "label"), cells, KEY, "term_index", "term_count", fc.weights, fc.intercept)
 
 
-def fit_onehot_classifier(train: DataFrame, k: int = ONEHOT_COMPONENTS, max_iter: int = 1000) -> FittedClassifier:
+def fit_onehot_classifier(train: DataFrame, k: int = ONEHOT_COMPONENTS) -> FittedClassifier:
     levels = features.one_hot_levels(train, ONEHOT_PREDICTORS).checkpoint(eager=True)
     n_levels = levels.count()
     cells = features.one_hot_matrix(train, KEY, ONEHOT_PREDICTORS, levels).persist()
     rows = train.select(KEY, "label")
-    fc = _fit_on_components(levels, cells, rows, "feature_index", "value", n_levels, k, max_iter)
+    fc = _fit_on_components(levels, cells, rows, "feature_index", "value", n_levels, k)
     cells.unpersist()
     return fc
 

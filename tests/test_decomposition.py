@@ -51,7 +51,8 @@ def test_pca_matches_numpy(spark):
     x = random_counts()
     res = decomposition.pca(long_form(spark, x), "row", "idx", "val", x.shape[1], x.shape[0])
     cov = np.cov(x, rowvar=False)
-    assert np.allclose(res.covariance, cov, rtol=1e-12, atol=1e-14)
+    exact = decomposition.exact_covariance(long_form(spark, x), "row", "idx", "val", x.shape[1], x.shape[0])
+    assert np.allclose(exact, cov, rtol=1e-12, atol=1e-14)
     want = np.sort(np.linalg.eigvalsh(cov))[::-1]
     assert np.allclose(res.variances, np.where(np.abs(want) < 1e-9 * want[0], 0, want), rtol=1e-9, atol=1e-12)
 
@@ -84,3 +85,55 @@ def test_logistic_fit_matches_newton(spark):
     want = newton_logistic(x, y)
     got = np.array(coef + [intercept])
     assert np.allclose(got, want, rtol=1e-4, atol=1e-6)
+
+
+def test_newton_fit_on_weighted_rows_equals_the_exact_minimum(spark):
+    x = np.vstack([(RNG.random((200, 6)) < 0.3).astype(float), np.zeros((3, 6))])  # the last rows have no features
+    y, weight = (RNG.random(203) < 0.2 + 0.5 * x[:, 0]).astype(int), RNG.integers(1, 5, 203)
+    rows = spark.createDataFrame([(i, int(y[i]), int(weight[i])) for i in range(203)], "row long, label int, weight int")
+    for C in (1.0, 1e4):
+        got = models.fit_cells(rows, long_form(spark, x), "row", "idx", "val", 6, C)
+        want = newton_logistic(np.repeat(x, weight, 0), np.repeat(y, weight), C)
+        assert np.allclose([*got.coefficients, got.intercept], want, rtol=1e-7, atol=1e-9)
+        assert got.passes < 15
+
+
+def test_many_features_and_single_classes(spark, monkeypatch):
+    x = (RNG.random((120, 5)) < 0.4).astype(float)
+    x[:, 0] = 1 - x[:, 1]
+    y = (RNG.random(120) < 0.3 + 0.4 * x[:, 2]).astype(int)
+    rows = spark.createDataFrame([(i, int(y[i]), 1) for i in range(120)], "row long, label int, weight int")
+    monkeypatch.setattr(models, "NEWTON_FEATURES", 2)
+    got = models.fit_cells(rows, long_form(spark, x), "row", "idx", "val", 5)
+    assert np.allclose([*got.coefficients, got.intercept], newton_logistic(x, y), rtol=1e-4, atol=1e-6)
+    monkeypatch.undo()
+    alone = models.fit_cells(rows.where("label = 1"), long_form(spark, x), "row", "idx", "val", 5)
+    assert alone.intercept == float("inf") and not alone.coefficients.any()
+
+
+def test_leading_components_of_many_features_take_few_passes(spark, monkeypatch):
+    x = RNG.poisson(np.linspace(0.02, 1.5, 160), size=(400, 160)).astype(float)
+    x[7] = 0  # a row without cells
+    cells, passes, product = long_form(spark, x), [], decomposition.block_product
+    monkeypatch.setattr(decomposition, "block_product", lambda *a: passes.append(1) or product(*a))
+    svd = decomposition.truncated_svd(cells, "row", "idx", "val", 160, 6)
+    values, vectors = np.linalg.svd(x)[1:]
+    assert np.allclose(svd.singular_values, values[:6], rtol=1e-9)
+    assert np.allclose(np.abs((svd.basis * vectors[:6].T).sum(0)), 1, atol=1e-9)
+    assert len(passes) < 15
+    some, full = (decomposition.pca(cells, "row", "idx", "val", 160, 400, k) for k in (6, None))
+    assert np.allclose(some.variances, full.variances[:6], rtol=1e-8)
+    assert np.allclose(some.components, full.components[:, :6], atol=1e-6)
+    assert np.isclose(some.total_variance, full.total_variance)
+
+
+def test_score_covariance_matches_numpy(spark):
+    x = random_counts()
+    x[5] = 0
+    cells, rows = long_form(spark, x), spark.range(len(x)).withColumnRenamed("id", "row")
+    basis = decomposition.pca(cells, "row", "idx", "val", x.shape[1], len(x)).components
+    want = np.cov(x @ basis, rowvar=False)
+    got = decomposition.score_covariance(cells, "row", "idx", "val", basis, rows).collect()
+    assert len(got) == len(want) * (len(want) + 1) // 2
+    for r in got:
+        assert abs(r.covariance - want[r.component_i - 1, r.component_j - 1]) < 1e-12
