@@ -2,7 +2,11 @@
 
 The feed delivers crash versions, vehicles and persons at any time and in any
 order.  Each function here processes what has arrived since its last call and
-returns; its streaming checkpoint remembers which files were merged.
+returns; its streaming checkpoint remembers which files were read.
+
+A batch is reduced to one row per crash and becomes one partition of a Parquet
+table.  A batch that is run again after a failure replaces its own partition,
+so it counts once.  Results are aggregates over the whole table.
 """
 
 from __future__ import annotations
@@ -17,10 +21,10 @@ from crashlens.functions.dates import parse_crash_date
 from crashlens.operators.dedup import latest_per_key
 from crashlens.plans.cleaning import Cleaning, joined_columns, join_rollups, merge_rollups, table_rollup
 from crashlens.schema import CRASH_VERSION_COLUMN, CRASHES, KEY
-from crashlens.streaming.merged_table import MergedTable
 
 # Most input merged in one go, so that a long backlog doesn't become one huge batch.
 MAX_BATCH_BYTES = 256 * 1024**3
+BATCH = "batch_id"
 
 
 def process_new_files(
@@ -42,6 +46,19 @@ def process_new_files(
     stream.start().awaitTermination()
 
 
+def store_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
+    """Write a batch as the partition ``batch_id`` of the table in ``folder``, in place of an earlier try."""
+    writer = rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.partitionBy(BATCH)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+
+def stored_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches; none if nothing has arrived yet."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    spark.createDataFrame([], schema).write.partitionBy(BATCH).mode("ignore").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).drop(BATCH)
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, KEY, CRASH_VERSION_COLUMN)
 
@@ -51,62 +68,35 @@ def latest_crash_versions(spark: SparkSession, source: str, folder: str, **limit
 
     An older version that arrives after a newer one never replaces it.
     """
-    table = MergedTable(f"{folder}/latest", _latest)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch, batch_id)
-        table.compact(batch.sparkSession, batch_id)
+    table = f"{folder}/versions"
+    process_new_files(
+        spark, source, CRASHES, lambda batch, number: store_batch(_latest(batch), number, table), f"{folder}/checkpoint", **limits
+    )
+    return _latest(stored_rows(spark, table, CRASHES))
 
-    process_new_files(spark, source, CRASHES, handle, f"{folder}/checkpoint", **limits)
-    latest = table.read(spark)
-    return spark.createDataFrame([], CRASHES) if latest is None else latest
 
+DAY_VERSIONS = T.StructType([CRASHES[KEY], CRASHES[CRASH_VERSION_COLUMN], T.StructField("crash_day", T.DateType())])
 
-def _sum_by_day(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("crash_day").agg(F.sum("crash_count").alias("crash_count"))
 
+def store_day_versions(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Keep the day that each crash's latest version in the batch names."""
+    days = batch.select(KEY, CRASH_VERSION_COLUMN, parse_crash_date("crash_date").alias("crash_day"))
+    store_batch(_latest(days), batch_id, folder)
 
-class DayCounts:
-    """Handler that keeps (crash_day, crash_count) current.
-
-    Each crash counts once, under the date of its latest version: a later
-    version takes one from the old day and adds one to the new day.
-    """
 
-    def __init__(self, folder: str):
-        self.versions = MergedTable(f"{folder}/versions", _latest)
-        self.counts = MergedTable(f"{folder}/counts", _sum_by_day)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.versions.add(batch.select(KEY, CRASH_VERSION_COLUMN, parse_crash_date("crash_date").alias("crash_day")), batch_id)
-        self.counts.add(self._changes(batch, batch_id), batch_id)
-        # Compacted last: a batch that is run again still finds the state before it.
-        self.versions.compact(spark, batch_id)
-        self.counts.compact(spark, batch_id)
-
-    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        new = _latest(batch.select(KEY, CRASH_VERSION_COLUMN, parse_crash_date("crash_date").alias("crash_day")))
-        old = self.versions.read(batch.sparkSession, before=batch_id, keys=new.select(KEY))
-        if old is None:
-            return new.select("crash_day", F.lit(1).cast("long").alias("crash_count"))
-        old = old.select(KEY, F.col(CRASH_VERSION_COLUMN).alias("old_version"), F.col("crash_day").alias("old_day"))
-        newer = F.col("old_version").isNull() | (F.col("old_version") < F.col(CRASH_VERSION_COLUMN))
-        change = lambda day, n: F.struct(F.col(day).alias("crash_day"), F.lit(n).cast("long").alias("crash_count"))
-        left = F.when(F.col("old_version").isNotNull(), change("old_day", -1))
-        changes = F.array_compact(F.array(change("crash_day", 1), left))
-        return new.join(old, KEY, "left").where(newer).select(F.inline(changes))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        counts = self.counts.read(spark)
-        return spark.createDataFrame([], "crash_day date, crash_count long") if counts is None else counts.where("crash_count != 0")
+def day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(crash_day, crash_count): each crash counts once, under the date of its latest version."""
+    latest = _latest(stored_rows(spark, folder, DAY_VERSIONS))
+    return latest.groupBy("crash_day").agg(F.count(F.lit(1)).alias("crash_count"))
 
 
 def crash_counts_by_day(spark: SparkSession, source: str, folder: str, **limits) -> DataFrame:
     """Crashes per day over everything delivered so far."""
-    handler = DayCounts(folder)
-    process_new_files(spark, source, CRASHES, handler, f"{folder}/checkpoint", **limits)
-    return handler.read(spark)
+    table = f"{folder}/versions"
+    process_new_files(
+        spark, source, CRASHES, lambda batch, number: store_day_versions(batch, number, table), f"{folder}/checkpoint", **limits
+    )
+    return day_counts(spark, table)
 
 
 def current_cleaning(
@@ -124,13 +114,11 @@ def current_cleaning(
     rollups = []
     for name, schema in schemas.items():
         own = [c for t, c in columns if t == name]
-        state = MergedTable(f"{folder}/{name}", lambda rows, name=name: merge_rollups(rows, name))
+        table = f"{folder}/{name}"
 
-        def handle(batch: DataFrame, batch_id: int, name=name, own=own, state=state) -> None:
-            state.add(table_rollup(batch, name, own), batch_id)
-            state.compact(batch.sparkSession, batch_id)
+        def handle(batch: DataFrame, batch_id: int, name=name, own=own, table=table) -> None:
+            store_batch(table_rollup(batch, name, own), batch_id, table)
 
         process_new_files(spark, sources[name], schema, handle, f"{folder}/checkpoints/{name}", **limits)
-        merged = state.read(spark)
-        rollups.append(table_rollup(tables[name], name, own) if merged is None else merged)
+        rollups.append(merge_rollups(stored_rows(spark, table, table_rollup(tables[name], name, own).schema), name))
     return Cleaning(tables, columns, join_rollups(rollups))

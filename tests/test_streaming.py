@@ -14,7 +14,6 @@ from crashlens.plans.cleaning import cleaned_collisions
 from crashlens.schema import CRASHES, RAW_SCHEMAS
 from crashlens.sources.tables import read_raw_tables, read_table
 from crashlens.streaming import feed
-from crashlens.streaming.merged_table import MergedTable
 from helpers import multiset
 
 # Smaller than any file: one file per batch.
@@ -55,26 +54,24 @@ def test_crash_feed_in_pieces_with_restart(spark, odd_dir, newest_first, scratch
 
 
 def test_batch_run_again_counts_once(spark, newest_first, scratch):
-    handler = feed.DayCounts(scratch)
-    handler(newest_first[1], 0)
-    handler(newest_first[0], 1)
-    once = multiset(handler.read(spark).collect())
-    handler(newest_first[0], 1)
-    handler(newest_first[0], 2)
-    assert multiset(handler.read(spark).collect()) == once
-
-
-def test_small_batch_leaves_the_base_alone(spark, scratch):
-    table = MergedTable(scratch, lambda rows: latest_per_key(rows, "id", "version"))
-    table.add(spark.range(100_000).select("id", F.lit(1).alias("version")), 0)
-    table.add(spark.range(10).select("id", F.lit(2).alias("version")), 1)
-    table.compact(spark, 1)
-    assert sorted(name.split("-")[0] for name in os.listdir(scratch)) == ["delta", "delta"]
-    table.add(spark.range(90_000).select("id", F.lit(3).alias("version")), 2)
-    table.compact(spark, 2)
-    assert sorted(name.split("-")[0] for name in os.listdir(scratch)) == ["base", "delta", "delta", "delta"]
-    counts = {r["version"]: r["count"] for r in table.read(spark).groupBy("version").count().collect()}
-    assert counts == {1: 10_000, 3: 90_000}
+    folder = f"{scratch}/days"
+    feed.store_day_versions(newest_first[1], 0, folder)
+    feed.store_day_versions(newest_first[0], 1, folder)
+    once = multiset(feed.day_counts(spark, folder).collect())
+    feed.store_day_versions(newest_first[0], 1, folder)
+    feed.store_day_versions(newest_first[0], 2, folder)
+    assert multiset(feed.day_counts(spark, folder).collect()) == once
+
+
+def test_batch_replaces_only_itself(spark, scratch):
+    rows, folder = spark.range(10).withColumn("try", F.lit(1)), f"{scratch}/table"
+    feed.store_batch(rows, 0, folder)
+    first = sorted(os.listdir(f"{folder}/batch_id=0"))
+    feed.store_batch(rows, 1, folder)
+    feed.store_batch(rows.limit(3).withColumn("try", F.lit(2)), 1, folder)
+    assert sorted(os.listdir(f"{folder}/batch_id=0")) == first
+    counts = {r[0]: r[1] for r in feed.stored_rows(spark, folder, rows.schema).groupBy("try").count().collect()}
+    assert counts == {1: 10, 2: 3}
 
 
 def test_empty_feed(spark, scratch):
