@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import tokenize
@@ -22,18 +22,33 @@ def tokenize_rows(docs: DataFrame, id_col: str, text_col: str = "text") -> DataF
     return docs.select(id_col, tokenize(text_col).alias("tokens"))
 
 
+def number_in_order(rows: DataFrame, order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... in ascending order of columns that tell all rows apart.
+
+    Rows are sorted in ranges, each by a task of its own; a range's numbers
+    begin where the ranges before it end.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id's upper bits name the range, the lower 33 the place in it.
+    placed = ranges.withColumn("__id", F.monotonically_increasing_id()).withColumn("__range", F.shiftright("__id", 33)).checkpoint()
+    offsets, seen = [], 0
+    for number, count in sorted(placed.groupBy("__range").count().collect()):  # a row per range
+        offsets.append((number, seen))
+        seen += count
+    offsets = rows.sparkSession.createDataFrame(offsets, "__range long, __before long")
+    place = F.col("__before") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), "__range").select(*rows.columns, place.cast("int").alias(out))
+
+
 def vocabulary(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """(term, term_index, doc_count) of every distinct token; one row per document.
 
     ``term_index`` runs from 0 in ascending code-point order (Spark orders
-    strings by their UTF-8 bytes, which is code-point order).  The numbering
-    window runs over the vocabulary, one row per distinct term.
+    strings by their UTF-8 bytes, which is code-point order).
     """
     per_doc = tokens.select(F.explode(F.array_distinct(tokens_col)).alias("term"))
     counts = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
-    return counts.withColumn("term_index", (F.row_number().over(Window.orderBy("term")) - 1).cast("int")).select(
-        "term", "term_index", "doc_count"
-    )
+    return number_in_order(counts, ["term"], "term_index").select("term", "term_index", "doc_count")
 
 
 def term_counts(tokens: DataFrame, vocab: DataFrame, id_col: str, tokens_col: str = "tokens") -> DataFrame:
@@ -59,14 +74,8 @@ def one_hot_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for pos, c in enumerate(columns):
         part = df.select(F.lit(c).alias("column_name"), F.lit(pos).alias("__pos"), F.col(c).cast("string").alias("level"))
         parts = part if parts is None else parts.unionByName(part)
-    levels = parts.where(F.col("level").isNotNull()).distinct()
-    w = Window.orderBy("__pos", "level")
-    return levels.select(
-        "column_name",
-        "level",
-        F.concat_ws("_", "column_name", "level").alias("feature_name"),
-        (F.row_number().over(w) - 1).cast("int").alias("feature_index"),
-    )
+    levels = number_in_order(parts.where(F.col("level").isNotNull()).distinct(), ["__pos", "level"], "feature_index")
+    return levels.select("column_name", "level", F.concat_ws("_", "column_name", "level").alias("feature_name"), "feature_index")
 
 
 def one_hot_matrix(df: DataFrame, id_col: str, columns: Sequence[str], levels: DataFrame) -> DataFrame:

@@ -264,9 +264,9 @@ def collision_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = _job_dir(spark, "collision_report_suite", data_dir, out_dir)
     c = cleaned(spark, data_dir, _all_report_columns())
     out = None
-    for name in reports.REPORT_COLUMNS:
+    for name, table in reports.all_reports(c).items():
         path = f"{out_dir}/{name}"
-        reports.report_table(c, name).write.mode("overwrite").parquet(path)
+        table.write.mode("overwrite").parquet(path)
         rows = spark.read.parquet(path).select(
             F.lit(name).alias("report"),
             group_label(reports.REPORT_KEYS[name]).alias("group_key"),

@@ -1,12 +1,16 @@
 """Crash-count reports over the cleaned table (one row per crash).
 
 Each report takes the cleaned DataFrame and returns a small grouped table.
-Only the columns a report reads are scanned.
+Only the columns a report reads are scanned.  ``count_for_all_reports`` counts
+for all seven in one pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import hour_of_day, parse_crash_date, weekday_name, weekday_order, year_of
@@ -34,59 +38,96 @@ REPORT_KEYS = {
     "vehicle_type": ["vehicle_type"],
     "driver_demographic": list(DEMOGRAPHIC_KEYS),
 }
+# Columns whose values a report counts.
+GROUPS = REPORT_KEYS | {"weekday": ["day_of_week", "day_order"]}
 TOP_VEHICLE_TYPES = 50
 TOP_DEMOGRAPHICS = 50
 TOP_ZIPCODES = 100
 
 
+def _group_columns() -> dict[str, Column]:
+    """How each counted column comes from the cleaned ones; the others are counted as they are."""
+    d = parse_crash_date("crash_date")
+    return {
+        "hour": hour_of_day("crash_time"), "day_of_week": weekday_name(d), "day_order": weekday_order(d), "year": year_of(d),
+        "zip_code": normalize_key("zip_code"),
+    }
+
+
+def _groups(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
+    made = _group_columns()
+    return cleaned.select(*[made.get(c, F.col(c)).alias(c) for c in names])
+
+
+def _count(cleaned: DataFrame, name: str) -> DataFrame:
+    return count_by(_groups(cleaned, GROUPS[name]), GROUPS[name])
+
+
+def count_for_all_reports(cleaned: DataFrame) -> DataFrame:
+    """The counted columns of all reports, ``crash_count`` and ``report``: every
+    report's groups, from one pass over the cleaned rows."""
+    names = [c for group in GROUPS.values() for c in group]
+    # A grouping's id has a bit for each column that it leaves out, the first column's highest.
+    ids = {sum(1 << i for i, c in enumerate(reversed(names)) if c not in group): name for name, group in GROUPS.items()}
+    counted = _groups(cleaned, names).groupingSets([[F.col(c) for c in g] for g in GROUPS.values()], *names)
+    counted = counted.agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("set"))
+    report = F.coalesce(*[F.when(F.col("set") == number, F.lit(name)) for number, name in ids.items()])
+    return counted.withColumn("report", report).drop("set")
+
+
+def _finish(counts: DataFrame, name: str) -> DataFrame:
+    """A report from the counts of its groups: its rows, their order and further columns."""
+    keys = REPORT_KEYS[name]
+    if name == "weekday":
+        shares = share_of_total(counts).select("day_of_week", "day_order", COUNT, "pct")
+        return shares.orderBy(F.col("day_order").asc_nulls_last())
+    if name == "zipcode":
+        counts = counts.where(is_valid_key("zip_code"))
+    if name in ("borough", "zipcode"):
+        return counts.orderBy(*by_count_desc(keys))
+    tops = {"vehicle_type": TOP_VEHICLE_TYPES, "driver_demographic": TOP_DEMOGRAPHICS}
+    return top_k(counts, keys, tops[name]) if name in tops else counts
+
+
 def crashes_by_hour(cleaned: DataFrame) -> DataFrame:
     """(hour, crash_count): hour of the H:mm crash time; unreadable is null."""
-    return count_by(cleaned.select(hour_of_day("crash_time").alias("hour")), ["hour"])
+    return _finish(_count(cleaned, "hour"), "hour")
 
 
 def crashes_by_weekday(cleaned: DataFrame) -> DataFrame:
     """(day_of_week, day_order, crash_count, pct), Sunday first, null last."""
-    d = parse_crash_date("crash_date")
-    grouped = count_by(
-        cleaned.select(weekday_name(d).alias("day_of_week"), weekday_order(d).alias("day_order")),
-        ["day_of_week", "day_order"],
-    )
-    return share_of_total(grouped).select("day_of_week", "day_order", COUNT, "pct").orderBy(
-        F.col("day_order").asc_nulls_last()
-    )
+    return _finish(_count(cleaned, "weekday"), "weekday")
 
 
 def crashes_by_year(cleaned: DataFrame) -> DataFrame:
     """(year, crash_count) of the crash date's year (not the vehicle's)."""
-    return count_by(cleaned.select(year_of(parse_crash_date("crash_date")).alias("year")), ["year"])
+    return _finish(_count(cleaned, "year"), "year")
 
 
 def crashes_by_borough(cleaned: DataFrame) -> DataFrame:
     """(borough, crash_count) of the exact cleaned borough text."""
-    return count_by(cleaned.select("borough"), ["borough"]).orderBy(*by_count_desc(["borough"]))
-
-
-def valid_zipcodes(cleaned: DataFrame) -> DataFrame:
-    """Normalised postal codes of the cleaned rows, missing and placeholders dropped."""
-    z = cleaned.select(normalize_key("zip_code").alias("zip_code"), *[c for c in cleaned.columns if c != "zip_code"])
-    return z.where(is_valid_key("zip_code"))
+    return _finish(_count(cleaned, "borough"), "borough")
 
 
 def crashes_by_zipcode(cleaned: DataFrame) -> DataFrame:
     """(zip_code, crash_count) per normalised valid code, largest first."""
-    z = valid_zipcodes(cleaned.select("zip_code"))
-    return count_by(z, ["zip_code"]).orderBy(*by_count_desc(["zip_code"]))
+    return _finish(_count(cleaned, "zipcode"), "zipcode")
 
 
-def crashes_by_vehicle_type(cleaned: DataFrame, k: int = TOP_VEHICLE_TYPES) -> DataFrame:
-    """(vehicle_type, crash_count, rank) of the k most frequent exact types."""
-    return top_k(count_by(cleaned.select("vehicle_type"), ["vehicle_type"]), ["vehicle_type"], k)
+def crashes_by_vehicle_type(cleaned: DataFrame) -> DataFrame:
+    """(vehicle_type, crash_count, rank) of the most frequent exact types."""
+    return _finish(_count(cleaned, "vehicle_type"), "vehicle_type")
 
 
-def crashes_by_driver_demographic(cleaned: DataFrame, k: int = TOP_DEMOGRAPHICS) -> DataFrame:
-    """Top k (driver_sex, driver_license_status, driver_license_jurisdiction)."""
-    keys = list(DEMOGRAPHIC_KEYS)
-    return top_k(count_by(cleaned.select(*keys), keys), keys, k)
+def crashes_by_driver_demographic(cleaned: DataFrame) -> DataFrame:
+    """The most frequent (driver_sex, driver_license_status, driver_license_jurisdiction)."""
+    return _finish(_count(cleaned, "driver_demographic"), "driver_demographic")
+
+
+def valid_zipcodes(cleaned: DataFrame) -> DataFrame:
+    """Normalised postal codes of the cleaned rows, missing and placeholders dropped."""
+    z = cleaned.select(normalize_key("zip_code").alias("zip_code"), *[c for c in cleaned.columns if c != "zip_code"])
+    return z.where(is_valid_key("zip_code"))
 
 
 def demographic_labels(top: DataFrame) -> DataFrame:
@@ -161,34 +202,18 @@ def approx_top_zipcodes(cleaned: DataFrame, k: int = TOP_ZIPCODES, max_items_tra
     )
 
 
-def report_table(cleaned: DataFrame, name: str) -> DataFrame:
-    """One of the seven menu reports by name."""
-    if name == "hour":
-        return crashes_by_hour(cleaned)
-    if name == "weekday":
-        return crashes_by_weekday(cleaned)
-    if name == "year":
-        return crashes_by_year(cleaned)
-    if name == "borough":
-        return crashes_by_borough(cleaned)
-    if name == "zipcode":
-        return crashes_by_zipcode(cleaned)
-    if name == "vehicle_type":
-        return crashes_by_vehicle_type(cleaned)
-    if name == "driver_demographic":
-        return crashes_by_driver_demographic(cleaned)
-    raise ValueError(f"unknown report {name!r}")
+def all_reports(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The seven menu reports by name; the cleaned rows are read once, now."""
+    counted = count_for_all_reports(cleaned).checkpoint()
+    return {
+        name: _finish(counted.where(F.col("report") == name).select(*group, COUNT), name) for name, group in GROUPS.items()
+    }
 
 
 def report_peaks(cleaned: DataFrame) -> DataFrame:
-    """(report, peak_count): the largest group count of each report."""
-    parts = [
-        report_table(cleaned, name).agg(F.max(COUNT).alias("peak_count")).select(
-            F.lit(name).alias("report"), "peak_count"
-        )
-        for name in REPORT_COLUMNS
+    """(report, peak_count): the largest group count of each report; null for one without groups."""
+    peaks = [
+        table.agg(F.max(COUNT).alias("peak_count")).select(F.lit(name).alias("report"), "peak_count")
+        for name, table in all_reports(cleaned).items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, peaks)

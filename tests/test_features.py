@@ -61,3 +61,10 @@ def test_change_log_compares_neighbouring_versions(spark):
     log = crash_change_log(crashes).orderBy("ingested_at")
     got = log.select(F.date_format("previous_ingested_at", "MM-dd HH"), "column_name", "old_value", "new_value").collect()
     assert [tuple(r) for r in got] == [("01-01 08", "latitude", "40.0", "NaN"), ("01-01 09", "borough", "QUEENS", None)]
+
+
+def test_numbers_follow_the_order_across_ranges(spark):
+    rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("n"), F.lit("x").alias("other")).repartition(5)
+    found = features.number_in_order(rows, ["n"], "place").collect()
+    assert sorted((r.n, r.place) for r in found) == [(i, i) for i in range(1000)]
+    assert features.number_in_order(rows.limit(0), ["n"], "place").count() == 0

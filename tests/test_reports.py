@@ -45,3 +45,18 @@ def test_approximate_zip_statistics_within_bounds(spark, sf001):
     assert all(abs(top[z] - counts[z]) <= 0.001 * n for z in top)
     assert all(z in top for z, c in counts.items() if c > kth + 0.002 * n)
     assert all(counts[z] >= kth - 0.002 * n for z in top)
+
+
+def test_reports_from_one_pass_equal_single_reports(spark, sf001):
+    cleaned = jobs.cleaned(spark, sf001, [c for names in reports.REPORT_COLUMNS.values() for c in names])
+    single = {
+        "hour": reports.crashes_by_hour, "weekday": reports.crashes_by_weekday, "year": reports.crashes_by_year,
+        "borough": reports.crashes_by_borough, "zipcode": reports.crashes_by_zipcode,
+        "vehicle_type": reports.crashes_by_vehicle_type, "driver_demographic": reports.crashes_by_driver_demographic,
+    }
+    together = reports.all_reports(cleaned)
+    assert together.keys() == single.keys()
+    for name, report in single.items():
+        want = report(cleaned)
+        assert together[name].columns == want.columns
+        assert sorted(map(tuple, together[name].collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
