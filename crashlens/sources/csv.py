@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,10 +30,22 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header and no index, every field quoted (so commas,
-    quotes, line breaks and edge spaces survive), replacing earlier output.
-    A null is an empty unquoted field; an empty text is ``""``."""
-    df.write.mode("overwrite").options(**_COMMON).option("quoteAll", "true").csv(path)
+    """Write with a header and no index, replacing earlier output.  Fields with
+    commas, quotes or line breaks are quoted.  A null is an empty field; an
+    empty text is ``""``."""
+    df.write.mode("overwrite").options(**_COMMON).option("emptyValue", '""').csv(path)
+
+
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some field may hold a line break: only then does a line of the
+    files have an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """Files without line breaks in fields are read in splits, others each by one task."""
+    return spark.read.options(**_COMMON).option("mode", "FAILFAST").option("multiLine", has_line_breaks(spark, path))
 
 
 # Text that never occurs in data: an unquoted empty field maps to it and so
@@ -43,14 +55,7 @@ _NULL_MARK = "\u0000"
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with ``schema``."""
-    return (
-        spark.read.options(**_COMMON)
-        .option("nullValue", _NULL_MARK)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    return _reader(spark, path).option("nullValue", _NULL_MARK).schema(schema).csv(path)
 
 
 # Says which fields of a row could not be read; null for a clean row.
@@ -59,9 +64,7 @@ UNREADABLE = "unreadable"
 
 def _text_fields(spark: SparkSession, path: str, schema: T.StructType, headings: Mapping[str, str] | None) -> DataFrame:
     """The columns of ``schema`` as text; a file with other headings is rejected."""
-    reader = (
-        spark.read.options(**_COMMON).option("multiLine", "true").option("enforceSchema", "false").option("mode", "FAILFAST")
-    )
+    reader = _reader(spark, path).option("enforceSchema", "false")
     if headings is None:
         return reader.schema(T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])).csv(path)
     text = reader.csv(path)

@@ -13,6 +13,9 @@ TRICKY = [
     (2, "", "   ", 1e-7, dt.datetime(2021, 6, 1)),
     (3, "line\nbreak", "Étoile Ünïcode", 12345678901.25, dt.datetime(2019, 12, 31, 23, 59, 59)),
     (4, "x" * 600, "trailing ", -0.0, dt.datetime(2024, 2, 29, 12)),
+    (5, '"', "\\N", 0.0, dt.datetime(2024, 2, 29, 12)),
+    (6, "", "#", 2.0, dt.datetime(2024, 2, 29, 12)),
+    (7, ",", "a\r\nb", 2.0, dt.datetime(2024, 2, 29, 12)),
 ]
 SCHEMA = "id long, a string, b string, x double, ts timestamp"
 
@@ -26,6 +29,29 @@ def test_csv_round_trip(spark, scratch):
     assert csv.read_csv(spark, f"{scratch}/out", df.schema).count() == 1
 
 
+def test_nulls_survive_the_round_trip(spark, scratch):
+    rows = [(1, None, "", None, None), (2, "", None, 1.0, None), (None, "null", " ", None, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    csv.write_csv(df, f"{scratch}/out")
+    assert sorted(map(tuple, csv.read_csv(spark, f"{scratch}/out", df.schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_large_file_is_read_in_splits_unless_fields_hold_line_breaks(spark, scratch):
+    df = spark.range(200_000).selectExpr("id", "concat('say \"', id, '\", and so on') a").coalesce(1)
+    rest = spark.createDataFrame([(-1, "one\ntwo")], df.schema)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        for rows, split in ((df, True), (df.union(rest).coalesce(1), False)):
+            csv.write_csv(rows, f"{scratch}/{split}")
+            assert csv.has_line_breaks(spark, f"{scratch}/{split}") != split
+            back = csv.read_csv(spark, f"{scratch}/{split}", df.schema)
+            assert (back.rdd.getNumPartitions() > 3) == split
+            assert back.exceptAll(rows).isEmpty() and back.count() == rows.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_raw_csv_missing_tokens_and_header_check(spark, scratch):
     path = f"{scratch}/raw"
     lines = ["id,a,b", "1,NULL, ", '2,"N/A",<NA>', "3,,keep", '4,"a ""b""",NaN']
