@@ -44,31 +44,41 @@ ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # A space before a word always begins a pre-token of a byte-level tokenizer; other white space may not.
 LOOSE_SPACE = re.compile(r" (?=\s)")
 WORD_START = re.compile(r"(?= \S)")
+# Marks behind a letter always begin a pre-token too, so "word," and "word." share the ids of "word".
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class Encoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
     New words are joined and encoded together; as every token stands for a
-    known number of bytes, the ids are then cut at the words' ends.
+    known number of bytes, the ids are then cut at the words' ends.  Words used
+    lately stay in the store when it is full.  A text that writes out one of the
+    tokenizer's added tokens, such as an end marker, is encoded as a whole.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int = 0, stored: int = 600_000):
+    def __init__(self, tokenizer_json: str, end_id: int = 0, stored: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.lengths[number] = len(token)  # byte-level tokens write each byte as one character
         self.end = np.array([end_id], "<u4").tobytes()
-        self.stored, self.words = stored, {}  # ids of a word with a space before it
+        self.stored, self.words, self.earlier = stored, {}, {}  # ids of a word with a space before it
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        groups = [words[i : i + 256] for i in range(0, len(words), 256)]
+    def _learn(self, words: set[str]) -> None:
+        stems = {w: stem for w in words if (stem := w.rstrip(MARKS)) != w and stem and stem[-1].isalpha()}
+        plain = (words - stems.keys()).union(stems.values()) - self.words.keys()
+        known = self.earlier.keys() & plain
+        self.words.update({w: self.earlier[w] for w in known})
+        plain = list(plain - known)
+        groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
         for group, ids in zip(groups, self._ids(["".join([f" {w}" for w in g]) for g in groups])):
             sizes = np.cumsum([1 + len(w.encode()) for w in group])
             ends = np.searchsorted(np.cumsum(self.lengths[ids]), sizes) + 1
@@ -76,19 +86,27 @@ class Encoder:
             for word, end in zip(group, (4 * ends).tolist()):
                 self.words[word] = raw[start:end]
                 start = end
+        tails = {w[len(stem) :] for w, stem in stems.items()}
+        ids_of_tail = dict(zip(tails, [ids.tobytes() for ids in self._ids(list(tails))]))
+        for word, stem in stems.items():
+            self.words[word] = self.words[stem] + ids_of_tail[word[len(stem) :]]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text and the end id, as bytes."""
-        if len(self.words) > self.stored:
-            self.words.clear()
+        if len(self.words) > self.stored // 2:
+            self.words, self.earlier = {}, self.words
+        texts = list(texts)
+        whole = [bool(self.added.search(t)) for t in texts]
         split = [
-            t.split(" ") if not LOOSE_SPACE.search(t) else [w[1:] if i else w for i, w in enumerate(WORD_START.split(t))]
-            for t in texts
+            [t] if w else t.split(" ") if not LOOSE_SPACE.search(t) else [w[1:] if i else w for i, w in enumerate(WORD_START.split(t))]
+            for t, w in zip(texts, whole)
         ]
         firsts = self._ids([s[0] for s in split])
-        new = {w for s in split for w in s[1:] if w not in self.words}
-        if new:
-            self._learn(list(new))
+        new = set().union(*[s[1:] for s in split]) - self.words.keys()
+        known = self.earlier.keys() & new
+        self.words.update({w: self.earlier[w] for w in known})
+        if len(known) < len(new):
+            self._learn(new - known)
         word = self.words.__getitem__
         return [b"".join([first.tobytes(), *map(word, s[1:]), self.end]) for first, s in zip(firsts, split)]
 
