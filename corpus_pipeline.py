@@ -39,8 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of equal row counts."""
-    return sharding.shuffle_into_shards(docs.drop("shard", "slot"), jobs.SHARDS).select("row.*", "shard", "slot")
+    """Shuffle the documents into shards of equal row counts.  Columns that are
+    named like the new ones are kept as ``own_shard`` and ``own_slot``."""
+    docs = docs.withColumnsRenamed({"shard": "own_shard", "slot": "own_slot"})
+    return sharding.shuffle_into_shards(docs, jobs.SHARDS).select("row.*", "shard", "slot")
 
 
 STAGES = [
