@@ -24,6 +24,7 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 SPAN = WINDOW - max(WIDTHS) + 1  # places where every filter fits
 UNDETERMINED = "und"
+FEW_LANGUAGES = 100_000  # counts of so many languages may be broadcast
 
 
 def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -119,14 +120,18 @@ def train_language_model(
     labelled: DataFrame, docs_per_language: int = 400, windows_per_doc: int = 6, text_column: str = "text",
     language_column: str = "lang", seed: int = 0,
 ) -> ByteNetwork | None:
-    """Fit on at most ``docs_per_language`` texts of each language, drawn by a
-    seeded hash, and ``windows_per_doc`` windows of each, spread over the text.
-    Rows without a language or letter are left out; None if none are left."""
+    """Fit on at most ``docs_per_language`` distinct texts of each language, drawn
+    by a seeded hash, and ``windows_per_doc`` windows of each, spread over the
+    text.  Copies don't matter, and a rerun gives the same network.  Rows without
+    a language or letter are left out; None if none are left."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    # About twice as many as needed are drawn where the texts are; only these meet in their language's task.
+    counts = rows.groupBy("lang").agg(F.count_distinct("draw").alias("texts")).checkpoint()
+    counts = F.broadcast(counts) if counts.count() <= FEW_LANGUAGES else counts
+    drawn = rows.join(counts, "lang").where(F.pmod("draw", F.lit(1 << 30)) * F.col("texts") < (1 << 30) * 2.0 * docs_per_language)
+    drawn = drawn.groupBy("lang", "draw").agg(F.first("text").alias("text"))
     order = Window.partitionBy("lang").orderBy("draw")
-    # Spark keeps the first rows of each language before it shuffles them.
-    drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
     drawn = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +144,9 @@ def train_language_model(
             if made:
                 yield pa.record_batch({"window": [m[0] for m in made], "lang": [m[1] for m in made]})
 
-    table = drawn.select("text", "lang").mapInArrow(cut, "window binary, lang string").toArrow()
+    table = drawn.select("text", "lang").mapInArrow(cut, "window binary, lang string").toArrow().sort_by(
+        [("lang", "ascending"), ("window", "ascending")]
+    )
     if not table.num_rows:
         return None
     languages, labels = np.unique(np.array(table["lang"].to_pylist(), dtype=object), return_inverse=True)

@@ -119,16 +119,18 @@ def train_quality_model(
     labelled: DataFrame, max_rows: int = 8_000, text_column: str = "text", length_column: str = "n_chars",
     label_column: str = "quality", seed: int = 0,
 ) -> FactorisationMachine:
-    """Fit on at most ``max_rows`` labelled rows, drawn by a seeded hash of the
-    text.  Features are built on the executors; the driver gets them only."""
+    """Fit on at most ``max_rows`` distinct labelled texts, drawn by a seeded
+    hash, so copies don't matter and a rerun gives the same model.  Features are
+    built on the executors; the driver gets them only."""
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, "text"):
             made = [features(t, n) for t, n in zip(part["text"].to_pylist(), part["n_chars"].to_pylist())]
             if made:
                 yield pa.record_batch(
-                    {"index": [m[0] for m in made], "value": [m[1] for m in made], "label": part["label"]},
-                    schema=pa.schema([("index", pa.list_(pa.int32())), ("value", pa.list_(pa.float32())), ("label", pa.int32())]),
+                    [pa.array([m[0] for m in made], pa.list_(pa.int32())), pa.array([m[1] for m in made], pa.list_(pa.float32())),
+                     part["label"], part["draw"]],
+                    ["index", "value", "label", "draw"],
                 )
 
     rows = labelled.where(F.col(label_column).isNotNull()).select(
@@ -136,11 +138,13 @@ def train_quality_model(
         F.col(length_column).cast("long").alias("n_chars"),
         F.col(label_column).cast("int").alias("label"),
     )
-    total = rows.count()
-    if total > max_rows:
-        part = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30))
-        rows = rows.where(part < int((1 << 30) * max_rows / total)).limit(max_rows)
-    table = rows.mapInArrow(vectors, "index array<int>, value array<float>, label int").toArrow()
+    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    total = rows.agg(F.count_distinct("draw", "label")).first()[0]
+    if total > max_rows:  # a tenth more than needed goes on
+        rows = rows.where(F.pmod("draw", F.lit(1 << 30)) < int((1 << 30) * 1.1 * max_rows / total))
+    rows = rows.groupBy("draw", "label").agg(F.first("text").alias("text"), F.min("n_chars").alias("n_chars"))
+    made = rows.mapInArrow(vectors, "index array<int>, value array<float>, label int, draw long")
+    table = made.orderBy("draw", "label").limit(max_rows).toArrow()
     index, value = table["index"].combine_chunks(), table["value"].combine_chunks()
     ends = np.asarray(index.offsets)
     flat, weight = np.asarray(index.values), np.asarray(value.values)

@@ -66,3 +66,13 @@ def test_quality_model_separates_held_out_texts(spark):
     scored = quality_model.score_quality(data.where("doc_id >= 100").drop("quality").union(odd), model).collect()
     assert len(scored) == 50 + len(ODD) and all(0 <= r.score <= 1 for r in scored)
     assert all((r.score >= 0.3) == bool(r.doc_id % 2) for r in scored[:50])
+
+
+def test_copies_of_a_text_change_neither_model(spark):
+    rows = [(i, t, len(t), kind, i % 2) for kind in ("aa", "bb") for i, t in enumerate(texts(kind, 60, 7))]
+    schema = "doc_id long, text string, n_chars long, lang string, quality int"
+    once, copied = (spark.createDataFrame(r, schema).repartition(n) for r, n in ((rows, 2), (rows + [rows[5]] * 1000, 5)))
+    models = [quality_model.train_quality_model(d, max_rows=50) for d in (once, copied)]
+    assert (models[0].weights == models[1].weights).all() and models[0].bias == models[1].bias
+    networks = [language_id.train_language_model(d, docs_per_language=20) for d in (once, copied)]
+    assert (networks[0].output == networks[1].output).all()
