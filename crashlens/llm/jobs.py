@@ -45,7 +45,9 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
     out = held_out(F.col("doc_id"), 5, 0)
     texts = docs.select("doc_id", "text", "n_chars")
-    model = quality_model.train_quality_model(texts.join(labels.select("doc_id", "quality").where(~out), "doc_id"))
+    drawn = texts.withColumn("draw", quality_model.draw_of(F.col("text")))
+    labelled = drawn.join(labels.select("doc_id", "quality").where(~out), "doc_id")
+    model = quality_model.train_quality_model(labelled, draw_column="draw")
     scored = quality_model.score_quality(texts, model)
     return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

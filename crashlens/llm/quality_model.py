@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import in_slices
@@ -115,13 +115,21 @@ def fit(
     return model
 
 
+def draw_of(text: Column, seed: int = 0) -> Column:
+    """A seeded hash that decides whether a text is drawn for training."""
+    return F.xxhash64(text, F.lit(seed))
+
+
 def train_quality_model(
     labelled: DataFrame, max_rows: int = 8_000, text_column: str = "text", length_column: str = "n_chars",
-    label_column: str = "quality", seed: int = 0,
+    label_column: str = "quality", seed: int = 0, draw_column: str | None = None,
 ) -> FactorisationMachine:
     """Fit on at most ``max_rows`` distinct labelled texts, drawn by a seeded
     hash, so copies don't matter and a rerun gives the same model.  Features are
-    built on the executors; the driver gets them only."""
+    built on the executors; the driver gets them only.
+
+    If texts and labels come from a join, let ``draw_column`` name a ``draw_of``
+    the text that was made before it: then only the texts drawn are moved."""
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, "text"):
@@ -137,8 +145,8 @@ def train_quality_model(
         F.col(text_column).alias("text"),
         F.col(length_column).cast("long").alias("n_chars"),
         F.col(label_column).cast("int").alias("label"),
+        (F.col(draw_column) if draw_column else draw_of(F.col(text_column), seed)).alias("draw"),
     )
-    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
     total = rows.agg(F.count_distinct("draw", "label")).first()[0]
     if total > max_rows:  # a tenth more than needed goes on
         rows = rows.where(F.pmod("draw", F.lit(1 << 30)) < int((1 << 30) * 1.1 * max_rows / total))
