@@ -211,6 +211,43 @@ def test_copies_without_four_unchanged_words_in_a_row_are_found(spark):
     assert found == {3: pytest.approx(0.55), 4: pytest.approx(0.65)}
 
 
+def test_leaks_equal_aligning_all_pairs(spark):
+    """Items edited at random by changing, inserting and deleting words, among texts that all hold a stock phrase."""
+    rng = random.Random(11)
+    stock = "as a matter of fact it is one of the most".split()
+    items = [[rng.choice(stock) if rng.random() < 0.3 else f"w{rng.randrange(400)}" for _ in range(rng.randint(8, 40))] for _ in range(25)]
+    items += [items[0], stock[:9] + ["w1", "w2"]]
+
+    def edited(words, rate):
+        kept = []
+        for word in words:
+            edit = rng.random() / rate
+            kept += [word] if edit > 1 else [f"x{rng.randrange(99)}"] if edit < 0.34 else [word, f"x{rng.randrange(99)}"] if edit < 0.67 else []
+        return kept
+
+    noise = lambda: [f"w{rng.randrange(400)}" for _ in range(rng.randint(0, 60))]
+    texts = [noise() + stock + edited(rng.choice(items), rng.choice([0.1, 0.3, 0.5, 0.7])) + noise() for _ in range(300)]
+    texts += [[w for pair in zip(items[1], ["x"] * 50) for w in pair], [w for k, w in enumerate(items[2]) if k % 3], texts[0]]
+    expected = {}
+    for (d, text), (i, item) in itertools.product(enumerate(texts), enumerate(items)):
+        score = decontaminate.alignment_score(item, text)
+        if score >= 0.5:
+            expected[d, i] = score
+    rows = [(d, " ".join(text), None, None, None) for d, text in enumerate(texts)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontaminate.find_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert len(expected) > 150 and found == expected
+
+
+def test_short_items_must_be_copied_whole(spark):
+    texts = ["So: one two three four five six!", "one two three four x six", "Yes", "yes and no", "a b c", "x a b c", "", None]
+    rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
+    items = [(1, "one two three four five"), (2, "yes"), (3, "A, b, c"), (4, ""), (5, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(0, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)}
+
+
 def test_alignment_equals_plain_smith_waterman():
     rng = random.Random(2)
     for _ in range(30):
