@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import audit, decomposition, features, sampling
 from crashlens.operators import models as ml
-from crashlens.plans import consistency, exploration, model_choice, models, patterns, places
+from crashlens.plans import consistency, exploration, model_choice, models, outlook, patterns, people, places
 from crashlens.sources import csv
 from crashlens.operators.dedup import first_per_key, latest_per_key
 from crashlens.operators.profile import fill_nulls_by_type
@@ -126,6 +126,21 @@ def parse_crash_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def persons_with_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person record beside its crash and vehicle."""
+    return people.persons_with_vehicle(*read_raw_tables(spark, data_dir).values())
+
+
+def late_report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes of each month that will be known in the end."""
+    return outlook.late_report_projection(read_table(spark, data_dir, "crashes"))
+
+
+def crash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes per borough and day: the last four weeks and the next four."""
+    return outlook.crash_forecast(read_table(spark, data_dir, "crashes"))
+
+
 # ---------------------------------------------------------------- audits
 
 
