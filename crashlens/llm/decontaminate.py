@@ -22,7 +22,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +32,47 @@ WHOLE_ITEM = 8  # an item of fewer words must be copied without a change
 BITS_PER_SEED, MOST_BITS = 256, 1 << 30  # of the Bloom filter: 128 MB at most
 MATCH, MISMATCH, GAP = 2, -1, -1
 WORD = re.compile(r"[^\W_]+")
+ODD = np.uint64(0x9E3779B97F4A7C15)
+POWERS = np.multiply.accumulate(np.full(256, ODD))
+ASCII = bytes(range(128))
+SPACED = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+
+
+def words_of(text: str) -> list[str]:
+    """The text's lower-case runs of letters and digits.  Other characters become
+    spaces, which takes half as long as matching ``WORD`` unless there are very many kinds."""
+    text = text.lower()
+    marks = [c for c in set(text.encode().translate(None, ASCII).decode()) if not c.isalnum()]
+    if len(marks) > 30:
+        return WORD.findall(text)
+    for mark in marks:
+        text = text.replace(mark, " ")
+    return text.encode().translate(SPACED).decode().split()
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of every word: its bytes, each times the power of its place.
+    Equal hashes of unlike words only cost an alignment."""
+    found = [np.zeros(0, np.uint64)]
+    for k in range(0, len(words), 1 << 14):
+        data = np.frombuffer((" ".join(words[k : k + (1 << 14)]) + " ").encode(), np.uint8)
+        ends = np.flatnonzero(data == ord(" ")) + 1
+        starts = np.concatenate([[0], ends[:-1]])
+        places = np.arange(len(data)) - np.repeat(starts, ends - starts)
+        found.append(np.add.reduceat(data * POWERS[places & 255], starts))
+    return np.concatenate(found)
 
 
 def words_and_pairs(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Lower-case words without punctuation, a 64-bit hash of every pair of words at
     most one word apart, and the place of each pair's first word.  A text of fewer than
     ``WHOLE_TEXT`` words has one hash of all its words instead, at two places."""
-    words = WORD.findall((text or "").lower())
+    words = words_of(text or "")
     if len(words) < WHOLE_TEXT:
-        whole = [xxhash.xxh3_64_intdigest(" ".join(words))] * 2 if words else []
-        return words, np.array(whole, np.uint64), np.arange(len(whole))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    first = hashes * np.uint64(0x9E3779B97F4A7C15)
+        whole = np.repeat(word_hashes(["_".join(words)] if words else []), 2)
+        return words, whole, np.arange(len(whole))
+    hashes = word_hashes(words)
+    first = hashes * ODD
     pairs = np.concatenate([first[:-1] + hashes[1:], first[:-2] + hashes[2:]])
     places = np.arange(len(words))
     return words, pairs ^ (pairs >> np.uint64(31)), np.concatenate([places[:-1], places[:-2]])
