@@ -37,7 +37,7 @@ def measure(
     """Counts and rates of every whole text.
 
     Returns ``row`` (the document as it came), ``id``, ``stratum`` (null as
-    an empty text), the counts of ``MEASURES`` and the rates of ``RULES``.  A
+    an empty text), ``text_key`` (equal for equal texts), the counts of ``MEASURES`` and the rates of ``RULES``.  A
     null text counts as empty: all its counts and rates are zero.
     """
     none = F.array().cast("array<long>")
@@ -69,6 +69,7 @@ def measure(
         "row",
         "id",
         "stratum",
+        F.xxhash64("text").alias("text_key"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -88,7 +89,7 @@ def measure(
         ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"),
     )
     # Generated columns are computed once: a filter on them isn't pushed down and written out over the steps above.
-    return rows.select("row", "id", "stratum", F.inline(F.array(measures)))
+    return rows.select("row", "id", "stratum", "text_key", F.inline(F.array(measures)))
 
 
 def _log_factorial(n: Column) -> Column:
@@ -128,11 +129,14 @@ def certified_cutoffs(
     ``stratum`` and a map ``cutoffs`` from rule to cut-off.
 
     ``labels`` has (id, good); a label that is null or repeated with different
-    values is left out.  Only documents that pass the base rules count.
+    values is left out.  Only documents that pass the base rules count.  Copies of a
+    text in a stratum are one trial, as the bound needs independent ones; it is good if
+    any copy is.
     """
     key, good = labels.columns
     labels = labels.groupBy(F.col(key).alias("id")).agg(F.min(good).alias("good"), F.max(good).alias("most"))
     labelled = measured.where("not base_failed").join(labels.where("good = most"), "id")
+    labelled = labelled.groupBy("stratum", "text_key").agg(F.max("good").alias("good"), *[F.first(r).alias(r) for r in RULES])
     rates = F.array(*[F.struct(F.lit(r).alias("rule"), F.floor(F.col(r) * STEPS).alias("step")) for r in RULES])
     steps = labelled.select("stratum", "good", F.explode(rates).alias("r")).groupBy("stratum", "r.rule", "r.step")
     steps = steps.agg(F.sum(F.col("good").cast("int")).alias("good"), F.count("*").alias("n"))

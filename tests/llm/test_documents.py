@@ -114,6 +114,14 @@ def test_rules_that_do_not_separate_the_labels_reject_nothing(spark):
     assert quality_rules.keep_good_documents(docs, labels).count() == 1400
 
 
+def test_copies_of_a_labelled_text_are_one_trial(spark):
+    """Twenty good texts with sixty copies each prove no more than twenty texts."""
+    rows = [(i, " ".join(f"w{i % 20}x{k}" for k in range(30)), "en", "s", None) for i in range(1200)]
+    rows += [(2000 + i, " ".join(f"w{i}y{k}###" for k in range(30)), "en", "s", None) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert quality_rules.keep_good_documents(docs, docs.selectExpr("doc_id", "int(doc_id < 2000) quality")).count() == 1400
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 10), (3, 400), (30, 5000), (5, 5), (0, 1), (900, 100_000)]
     table = spark.createDataFrame(cases, "k long, n long")
@@ -239,6 +247,15 @@ def test_leaks_equal_aligning_all_pairs(spark):
     assert len(expected) > 150 and found == expected
 
 
+def test_words_are_runs_of_letters_and_digits():
+    rng = random.Random(4)
+    for kinds in (["a", "É", "ß", "9", "²", "字", "_", "-", "\n", "\x1f", "\xa0", "’", "\u0301", "İ"], [chr(k) for k in range(1, 0xD800)]):
+        for _ in range(200):
+            text = "".join(rng.choices(kinds, k=rng.randint(0, 80)))
+            words, pairs, places = decontaminate.words_and_pairs(text)
+            assert words == decontaminate.WORD.findall(text.lower()) and len(pairs) == len(places)
+
+
 def test_short_items_must_be_copied_whole(spark):
     texts = ["So: one two three four five six!", "one two three four x six", "Yes", "yes and no", "a b c", "x a b c", "", None]
     rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
