@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.decomposition import PCAResult, basis_table, covariance_cells
+from crashlens.operators.features import look_up
 from crashlens.schema import KEY
 
 VARIANCE_TARGET = 0.9
@@ -37,7 +38,7 @@ def feature_covariance_table(cells: DataFrame, vocab: DataFrame, n_terms: int, n
     pairs = covariance_cells(cells, KEY, "term_index", "term_count", n_terms, n_docs)
     rows = vocab.select(F.col("term_index").alias("i"), F.col("term").alias("row_term"))
     cols = vocab.select(F.col("term_index").alias("j"), F.col("term").alias("col_term"))
-    return pairs.join(rows, "i").join(cols, "j").select("row_term", "col_term", "covariance")
+    return look_up(look_up(pairs, rows, "i", n_terms), cols, "j", n_terms).select("row_term", "col_term", "covariance")
 
 
 def loadings_table(spark, result: PCAResult, vocab: DataFrame) -> DataFrame:
