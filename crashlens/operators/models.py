@@ -23,7 +23,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.features import indicator_vectors, row_lists
+from crashlens.operators.features import indicator_vectors, look_up, row_lists
 
 NEWTON_FEATURES = 2000
 
@@ -139,10 +139,10 @@ def score_cells(
     gets the intercept alone.
     """
     table = rows.sparkSession.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], f"{index} int, __w double")
-    sums = cells.join(table, index).groupBy(key).agg(F.sum(F.col(value) * F.col("__w")).alias("__z"))
+    sums = look_up(cells, table, index, len(weights)).groupBy(key).agg(F.sum(F.col(value) * F.col("__w")).alias("__z"))
     z = F.coalesce("__z", F.lit(0.0)) + float(intercept)
     return (
-        rows.join(sums, key, "left")
+        rows.join(sums.hint("merge"), key, "left")
         .withColumn("probability", 1 / (1 + F.exp(-z)))
         .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
         .drop("__z")

@@ -68,3 +68,18 @@ def test_numbers_follow_the_order_across_ranges(spark):
     found = features.number_in_order(rows, ["n"], "place").collect()
     assert sorted((r.n, r.place) for r in found) == [(i, i) for i in range(1000)]
     assert features.number_in_order(rows.limit(0), ["n"], "place").count() == 0
+
+
+def test_cells_are_never_broadcast(spark):
+    """The cells of these few documents outnumber their dictionary by far, but look small before they are unfolded."""
+    docs = spark.range(3000).select("id", F.concat_ws(" ", F.transform(F.sequence(F.lit(10), F.lit(60)), lambda i: i + F.col("id") % 7)).alias("text"))
+    docs = docs.checkpoint()
+    tokens = features.tokenize_rows(docs, "id")
+    counts = features.term_counts(tokens, features.vocabulary(tokens), "id")
+    scores = decomposition.project(counts, "id", "term_index", "term_count", np.ones((57, 2)), rows=docs)
+    chances = models.score_cells(docs.select("id"), counts, "id", "term_index", "term_count", np.zeros(57), 0.0)
+    for table, n in ((counts, 3000 * 51), (scores, 6000), (chances, 3000)):
+        assert table.count() == n
+        plan = table._jdf.queryExecution().sparkPlan().toString()
+        assert "BuildLeft" not in plan and plan.count("BroadcastHashJoin") == plan.count("BuildRight")
+    assert "SortMergeJoin" in plan  # rows and their sums both grow with the table
