@@ -29,12 +29,12 @@ def with_components(docs: DataFrame, k: int) -> tuple[DataFrame, int]:
     train = docs.where("not is_test")
     fitted = fit_text_features(train)
     cells = text_cells(docs, fitted).checkpoint(eager=True)
-    train_cells = cells.join(train.select(KEY), KEY, "left_semi")
+    train_cells = cells.join(train.select(KEY).hint("merge"), KEY, "left_semi")
     basis = decomposition.truncated_svd(train_cells, KEY, "term_index", "term_count", fitted.n_terms, k).basis
     scores = decomposition.project(cells, KEY, "term_index", "term_count", basis, rows=docs)
     slots = scores.withColumn("slot", F.col("component") - 1)
     vectors = features.dense_features(slots, KEY, "slot", "score", basis.shape[1], rows=docs)
-    return docs.join(vectors, KEY).checkpoint(eager=True), basis.shape[1]
+    return docs.join(vectors.hint("merge"), KEY).checkpoint(eager=True), basis.shape[1]
 
 
 def predict_held_out(rows: DataFrame, label: str, classes: Sequence, vector: str = "features") -> DataFrame:
