@@ -3,11 +3,13 @@
 The objective is ``sum_i log(1 + exp(-y_i (b + w.x_i))) + |w|^2 / (2 C)``
 with an unpenalised intercept.
 
-``fit_newton`` takes up to ``NEWTON_FEATURES`` features.  One pass over the rows
-sums the slopes and the curvature (features squared) in Spark, and each step
-about squares the error, so a handful of passes reach the exact minimum.
+``fit_newton`` takes two classes.  One pass over the rows sums the slopes and the
+curvature in Spark, and each step about squares the error, so a handful of passes
+reach the exact minimum.  Beyond ``NEWTON_FEATURES`` features only those pairs are
+summed that meet in a row, and the step is found by conjugate gradients: made for
+many features of which a row has a few.
 
-``fit_logistic`` uses Spark ML for more features or classes.  That minimises the
+``fit_logistic`` uses Spark ML for more classes.  That minimises the
 mean loss plus ``regParam / 2 * |w|^2``, so ``regParam = 1 / (C * n)`` for ``n``
 training rows, with standardisation off so the penalty applies to the raw weights.
 """
@@ -23,9 +25,10 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.features import indicator_vectors, look_up, row_lists
+from crashlens.operators.features import look_up, row_lists
 
-NEWTON_FEATURES = 2000
+# Most features whose second derivatives are held as a full matrix.
+NEWTON_FEATURES = 500
 
 
 @dataclass
@@ -65,6 +68,81 @@ def _curvature(rows: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, n
     return total[0], total[1 : size + 1], total[size + 1 :].reshape(size, size)
 
 
+def _pair_curvature(rows: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``_curvature``; the second derivatives as (i, j, value) with i <= j, those that aren't zero."""
+    size = len(point)
+
+    def add_up(batches) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 16384):
+                batch = whole.slice(at, 16384)
+                counts = np.asarray(batch["indices"].value_lengths().fill_null(0)).astype(int)
+                ends = np.cumsum(counts)  # each row gets the intercept as its last cell
+                index = np.insert(np.asarray(batch["indices"].flatten()).astype(int), ends, size - 1)
+                value = np.insert(np.asarray(batch["cell_values"].flatten()).astype(float), ends, 1.0)
+                counts = counts + 1
+                row, starts = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+                label, weight = np.asarray(batch["label"]), np.asarray(batch["weight"])
+                z = np.bincount(row, value * point[index], len(counts))
+                chance = np.exp(-np.logaddexp(0, -z))
+                # Every cell beside every cell of its row.
+                times = counts[row]
+                left = np.repeat(np.arange(len(row)), times)
+                right = np.arange(len(left)) - np.repeat(np.cumsum(times) - times - starts[row], times)
+                once = index[left] <= index[right]
+                left, right = left[once], right[once]
+                bend = value[left] * value[right] * (weight * chance * (1 - chance))[row[left]]
+                places = np.concatenate([[0], 1 + index, 1 + size + index[left] * size + index[right]])
+                loss = weight @ (np.logaddexp(0, z) - label * z)
+                places, where = np.unique(places, return_inverse=True)
+                total = np.bincount(where, np.concatenate([[loss], value * (weight * (chance - label))[row], bend]))
+                yield pa.record_batch({"place": places, "total": total})
+
+    sums = rows.mapInArrow(add_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    place, total = np.asarray(sums["place"]), np.asarray(sums["total"])
+    first, pair = np.zeros(1 + size), place > size
+    first[place[~pair]] = total[~pair]
+    return first[0], first[1:], (*np.divmod(place[pair] - 1 - size, size), total[pair])
+
+
+def _solve_pairs(bend: tuple[np.ndarray, np.ndarray, np.ndarray], penalty: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve (bend + diagonal penalty) x = target by conjugate gradients.
+
+    The features with the largest derivatives are solved exactly in each round,
+    the others by their own: so a few rounds are enough.
+    """
+    i, j, value = bend
+    size, apart = len(target), i != j
+    diagonal = penalty + np.bincount(i[~apart], value[~apart], size)
+    top = np.argsort(-diagonal, kind="stable")[:NEWTON_FEATURES]
+    place = np.full(size, -1)
+    place[top] = np.arange(len(top))
+    block, inside = np.diag(penalty[top]), (place[i] >= 0) & (place[j] >= 0)
+    a, b = place[i[inside]], place[j[inside]]
+    block[a, b] += value[inside]
+    block[b[a != b], a[a != b]] += value[inside][a != b]
+    block = np.linalg.pinv(block, hermitian=True)
+    i, j, value = i[apart], j[apart], value[apart]
+
+    def near(x: np.ndarray) -> np.ndarray:
+        out = x / np.maximum(diagonal, 1e-300)
+        out[top] = block @ x[top]
+        return out
+
+    found, left = np.zeros(size), target.copy()
+    way = ahead = near(left)
+    for _ in range(10 * size):
+        if np.linalg.norm(left) <= 1e-12 * np.linalg.norm(target):
+            break
+        image = diagonal * way + np.bincount(i, value * way[j], size) + np.bincount(j, value * way[i], size)
+        before = left @ ahead
+        length = before / (way @ image)
+        found, left = found + length * way, left - length * image
+        ahead = near(left)
+        way = ahead + (left @ ahead) / before * way
+    return found
+
+
 def fit_newton(rows: DataFrame, size: int, C: float = 1.0, max_passes: int = 100) -> LogisticFit:
     """Fit on ``rows`` with ``indices`` and ``cell_values`` (a row's features in
     lists, null or empty for none), ``label`` (0 or 1) and ``weight`` (how many
@@ -81,16 +159,17 @@ def fit_newton(rows: DataFrame, size: int, C: float = 1.0, max_passes: int = 100
         return LogisticFit(np.zeros(size), float("inf") if ones else float("-inf"), 1)
     penalty = np.append(np.full(size, 1 / C), 0.0)
     point = np.append(np.zeros(size), np.log(ones / (n - ones)))
-    step, best = np.zeros(size + 1), np.inf
+    step, best, full = np.zeros(size + 1), np.inf, size <= NEWTON_FEATURES
     for passes in range(2, max_passes + 1):
         here = point + step
-        loss, slope, bend = _curvature(rows, here)
+        loss, slope, bend = (_curvature if full else _pair_curvature)(rows, here)
         loss += (penalty * here**2).sum() / 2
         if loss > best * (1 + 1e-12):  # too far: go half the way
             step = step / 2
             continue
         point, best = here, loss
-        step = -np.linalg.lstsq(bend + np.diag(penalty), slope + penalty * point, rcond=None)[0]
+        slope = slope + penalty * point
+        step = -(np.linalg.lstsq(bend + np.diag(penalty), slope, rcond=None)[0] if full else _solve_pairs(bend, penalty, slope))
         if np.abs(step).max() <= 1e-6 * (1 + np.abs(point).max()):  # the next step would be its square
             break
     point = point + step
@@ -154,15 +233,9 @@ def coefficients(model: LogisticRegressionModel) -> tuple[list[float], float]:
 
 
 def fit_cells(rows: DataFrame, cells: DataFrame, key: str, index: str, value: str, size: int, C: float = 1.0) -> LogisticFit:
-    """Fit on ``rows`` (key, label, weight) whose features are ``cells`` in long
-    form.  Beyond ``NEWTON_FEATURES`` features their values must all be 1."""
-    if size <= NEWTON_FEATURES:
-        lists = row_lists(cells, key, index, value)
-        train = rows.select(key, "label", "weight").join(lists, key, "left").persist()
-        fitted = fit_newton(train, size, C)
-    else:
-        vectors = indicator_vectors(cells, key, index, size)
-        train = rows.select(key, "label", "weight").join(vectors, key).persist()
-        fitted = LogisticFit(*coefficients(fit_logistic(train, weight="weight", C=C)))
+    """Fit on ``rows`` (key, label, weight) whose features are ``cells`` in long form."""
+    lists = row_lists(cells, key, index, value)
+    train = rows.select(key, "label", "weight").join(lists.hint("merge"), key, "left").persist()
+    fitted = fit_newton(train, size, C)
     train.unpersist()
     return fitted

@@ -137,3 +137,18 @@ def test_score_covariance_matches_numpy(spark):
     assert len(got) == len(want) * (len(want) + 1) // 2
     for r in got:
         assert abs(r.covariance - want[r.component_i - 1, r.component_j - 1]) < 1e-12
+
+
+def test_fit_of_many_sparse_features_is_exact(spark, monkeypatch):
+    """Most levels are rare, as with free text; the last row has no features."""
+    size, n = 90, 400
+    x = np.zeros((n, size))
+    x[np.arange(n - 1), RNG.integers(0, 4, n - 1)] = 1
+    x[np.arange(n - 1), 4 + (RNG.random(n - 1) ** 3 * (size - 4)).astype(int)] = 1
+    y, weight = (RNG.random(n) < 0.2 + 0.5 * x[:, 0]).astype(int), RNG.integers(1, 5, n)
+    rows = spark.createDataFrame([(i, int(y[i]), int(weight[i])) for i in range(n)], "row long, label int, weight int")
+    monkeypatch.setattr(models, "NEWTON_FEATURES", 10)
+    got = models.fit_cells(rows, long_form(spark, x), "row", "idx", "val", size)
+    want = newton_logistic(np.repeat(x, weight, 0), np.repeat(y, weight))
+    assert np.allclose([*got.coefficients, got.intercept], want, rtol=1e-7, atol=1e-9)
+    assert got.passes < 15
