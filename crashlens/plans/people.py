@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.dedup import latest_per_key
+from crashlens.operators.dedup import latest_per_key, without_repeats
 from crashlens.schema import CRASH_VERSION_COLUMN, KEY
 
 
@@ -18,7 +18,7 @@ def persons_with_vehicle(crashes: DataFrame, vehicles: DataFrame, persons: DataF
     Both joins look up at most one row, so no crash multiplies its people; a crash with
     very many people is split by Spark's adaptive skew join.
     """
-    persons, vehicles = (table.dropDuplicates(["unique_id"]) for table in (persons, vehicles))
+    persons, vehicles = (without_repeats(table, "unique_id") for table in (persons, vehicles))
     crash = latest_per_key(crashes, KEY, CRASH_VERSION_COLUMN)
     crash = crash.select(KEY, *[c for c in crash.columns if c not in persons.columns])
     own = [c for c in vehicles.columns if c not in {*persons.columns, *crash.columns}]

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from crashlens.operators.dedup import without_repeats
 from crashlens.operators.joins import hot_keys, key_counts, multiway_join, salted_join
 from crashlens.sources.tables import read_raw_tables
 from helpers import multiset
@@ -31,3 +32,13 @@ def test_key_hot_on_both_sides_is_split_and_complete(spark):
     assert [tuple(r) for r in hot] == [(1, 3, 2)]
     got = salted_join(left, right, "k", rows_per_salt=100)
     assert multiset(got.collect()) == multiset(left.join(right, "k").select(*got.columns).collect())
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_repeats(spark):
+    rows = spark.range(100).selectExpr("if(id < 90, id, if(id < 95, 7, null)) as k", "if(id < 90, id, -1) as a", "'text' as b")
+    for limit in (10, 1):  # keys 7 and null repeat
+        found = without_repeats(rows, "k", max_repeated=limit)
+        shuffled = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1:]
+        assert len(shuffled) == 1 and ("__repeats" in shuffled[0]) == (limit == 10)
+        assert found.columns == rows.columns
+        assert sorted(r.k for r in found.collect() if r.k is not None) == list(range(90)) and found.count() == 91
