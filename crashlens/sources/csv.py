@@ -28,12 +28,17 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# One task reads a gzip file whole, so its rows are limited.
+COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
 
-def write_csv(df: DataFrame, path: str) -> None:
+
+def write_csv(df: DataFrame, path: str, compressed: bool = False) -> None:
     """Write with a header and no index, replacing earlier output.  Fields with
     commas, quotes or line breaks are quoted.  A null is an empty field; an
-    empty text is ``""``."""
-    df.write.mode("overwrite").options(**_COMMON).option("emptyValue", '""').csv(path)
+    empty text is ``""``.  ``compressed`` writes gzip files, which Spark and
+    pandas read as they are."""
+    options = _COMMON | (COMPRESSED if compressed else {})
+    df.write.mode("overwrite").options(**options).option("emptyValue", '""').csv(path)
 
 
 def has_line_breaks(spark: SparkSession, path: str) -> bool:

@@ -36,6 +36,17 @@ def test_nulls_survive_the_round_trip(spark, scratch):
     assert sorted(map(tuple, csv.read_csv(spark, f"{scratch}/out", df.schema).collect()), key=str) == sorted(rows, key=str)
 
 
+def test_compressed_files_hold_the_same_rows_in_less_space(spark, scratch):
+    df = spark.createDataFrame(TRICKY * 200, SCHEMA).coalesce(1)
+    size = {}
+    for compressed in (False, True):
+        folder = Path(f"{scratch}/{compressed}")
+        csv.write_csv(df, str(folder), compressed=compressed)
+        size[compressed] = sum(f.stat().st_size for f in folder.glob("part-*"))
+        assert sorted(map(tuple, csv.read_csv(spark, str(folder), df.schema).collect())) == sorted(map(tuple, df.collect()))
+    assert size[True] < size[False] / 5
+
+
 def test_large_file_is_read_in_splits_unless_fields_hold_line_breaks(spark, scratch):
     df = spark.range(200_000).selectExpr("id", "concat('say \"', id, '\", and so on') a").coalesce(1)
     rest = spark.createDataFrame([(-1, "one\ntwo")], df.schema)
